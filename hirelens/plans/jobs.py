@@ -10,9 +10,15 @@ named after the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hirelens.functions.cleaning import normalize_applications
-from hirelens.operators import activity, durations, history, profiling, status
+from pyspark.sql import functions as F
+
+from hirelens.functions.cleaning import cleaned_columns, normalize_applications
+from hirelens.operators import (
+    activity, approx, companies, durations, history, notes_audit, profiling, quality, sampling, status,
+)
+from hirelens.plans import report
+from hirelens.session import work_dir
+from hirelens.sources import csv_snapshot, notes
 from hirelens.sources.tables import read_notes_table, read_prior_exports, read_snapshot
 
 
@@ -111,3 +117,125 @@ def current_state_status_overview_job(spark: SparkSession, tables_dir: str) -> D
     """Five-status overview over the merged current state of all notes."""
     return history.current_state_status_overview(read_prior_exports(spark, tables_dir),
                                                  read_snapshot(spark, tables_dir))
+
+
+# ------------------------------------------------------------ sources and sinks
+
+# Run time stamped on report manifests by the job functions.
+REPORT_TIME = "2026-07-05 19:00"
+
+
+def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw snapshot as a quoted CSV folder and read it back."""
+    path = work_dir(spark, "csv_export")
+    return csv_snapshot.csv_export(read_snapshot(spark, tables_dir), path)
+
+
+def notes_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw application rows from the notes' front matter."""
+    return notes.notes_scan(read_notes_table(spark, tables_dir))
+
+
+def notes_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned applications from the notes, written as a table and read back."""
+    apps = normalize_applications(notes.notes_scan(read_notes_table(spark, tables_dir)))
+    path = work_dir(spark, "notes_ingest")
+    apps.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def notes_to_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notes exported as one CSV snapshot folder, read back."""
+    raw = notes.notes_scan(read_notes_table(spark, tables_dir))
+    return csv_snapshot.csv_export(raw, work_dir(spark, "notes_to_csv_export"))
+
+
+def status_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of every note, written as a table and read back."""
+    base_path = work_dir(spark, "status_history_scd2/base")
+    prior = read_prior_exports(spark, tables_dir)
+    history.scd2_from_versions(history.chosen_versions(history.all_versions(prior))) \
+        .write.mode("overwrite").parquet(base_path)
+    base = spark.read.parquet(base_path)
+    snap = read_snapshot(spark, tables_dir)
+    snap_versions = history.chosen_versions(
+        snap.select(history.utc_timestamp(history.DEFAULT_SNAPSHOT_TIME).alias("exported_at"),
+                    *history.RAW_COLUMNS))
+    cur_path = work_dir(spark, "status_history_scd2/current")
+    history.scd2_apply_snapshot(base, snap_versions).write.mode("overwrite").parquet(cur_path)
+    return spark.read.parquet(cur_path)
+
+
+def snapshot_change_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change set of the latest snapshot against the last export, written and read back."""
+    path = work_dir(spark, "snapshot_change_capture")
+    history.snapshot_change_capture(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir)) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_history_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned, de-duplicated export history, written partitioned by export month."""
+    path = work_dir(spark, "export_history_clean")
+    (history.export_history_clean(read_prior_exports(spark, tables_dir))
+     .repartition("export_month").write.mode("overwrite").partitionBy("export_month").parquet(path))
+    return spark.read.parquet(path).drop("export_month")
+
+
+def snapshot_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined raw rows with reasons; passing rows go, cleaned, to a clean table."""
+    raw = read_snapshot(spark, tables_dir)
+    flagged_path = work_dir(spark, "snapshot_quarantine/flagged")
+    quality.with_issues(raw).write.mode("overwrite").parquet(flagged_path)
+    flagged = spark.read.parquet(flagged_path)
+    q_path = work_dir(spark, "snapshot_quarantine/quarantine")
+    flagged.where(F.size("issues") > 0).write.mode("overwrite").parquet(q_path)
+    (flagged.where(F.size("issues") == 0).select(*cleaned_columns())
+     .write.mode("overwrite").parquet(work_dir(spark, "snapshot_quarantine/clean")))
+    return spark.read.parquet(q_path)
+
+
+def data_quality_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each validation rule."""
+    return quality.data_quality_summary(read_snapshot(spark, tables_dir))
+
+
+company_aliases_job = _apps_job(companies.company_aliases)
+role_keywords_job = _apps_job(companies.role_keywords)
+posting_host_counts_job = _apps_job(companies.posting_host_counts)
+duplicate_application_clusters_job = _apps_job(companies.duplicate_application_clusters)
+approx_distinct_companies_by_month_job = _apps_job(approx.approx_distinct_companies_by_month)
+approx_rejection_duration_quantiles_job = _apps_job(approx.approx_rejection_duration_quantiles)
+approx_top_companies_job = _apps_job(approx.approx_top_companies)
+status_stratified_sample_job = _apps_job(sampling.status_stratified_sample)
+
+
+def note_tag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes per front-matter tag."""
+    return notes_audit.note_tag_counts(read_notes_table(spark, tables_dir))
+
+
+def note_front_matter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file audit of the notes folder."""
+    return notes_audit.note_front_matter_audit(read_notes_table(spark, tables_dir))
+
+
+def notes_snapshot_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the notes folder with the latest snapshot, per filename."""
+    return notes_audit.notes_snapshot_reconcile(read_notes_table(spark, tables_dir),
+                                                cleaned_snapshot(spark, tables_dir))
+
+
+def report_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine report datasets from the cleaned snapshot, written under the job folder."""
+    return report.report_sink(cleaned_snapshot(spark, tables_dir), work_dir(spark, "report_sink"), REPORT_TIME)
+
+
+def funnel_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole report run from the raw snapshot, written under the job folder."""
+    return report.funnel_report(read_snapshot(spark, tables_dir), work_dir(spark, "funnel_report"), REPORT_TIME)
+
+
+def sql_file_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bundled status-count SQL file run against the cleaned snapshot."""
+    return report.sql_file_query(cleaned_snapshot(spark, tables_dir), report.bundled_sql("status_counts"))
