@@ -73,3 +73,41 @@ def data_quality_summary(raw: DataFrame) -> DataFrame:
     return (counts.select("_total", F.inline(rows))
             .select("rule", "rows_failing",
                     F.coalesce(share_tenths("rows_failing", "_total"), F.lit(0.0)).alias("share_pct")))
+
+
+def _issues_sql() -> str:
+    from hirelens.functions.cleaning import SPACE_SEPARATORS, _sql_date
+
+    zs = SPACE_SEPARATORS
+
+    def given(c):
+        return f"({c} IS NOT NULL AND trim({c}, '{zs}') <> '')"
+
+    status = f"trim(lower(status), '{zs}')"
+    app, end = _sql_date("application_date"), _sql_date("end_date")
+    sal = f"trim(salary, '{zs}')"
+    checks = {
+        "bad_application_date": f"{given('application_date')} AND ({app}) IS NULL",
+        "bad_end_date": f"{given('end_date')} AND ({end}) IS NULL",
+        "bad_interview_date": f"{given('interview_date')} AND ({_sql_date('interview_date')}) IS NULL",
+        "bad_salary": f"{given('salary')} AND (CASE WHEN regexp_full_match({sal}, '[+-]?[0-9]+') THEN TRY_CAST({sal} AS BIGINT) END) IS NULL",
+        "end_before_application": f"({app}) IS NOT NULL AND ({end}) IS NOT NULL AND ({end}) < ({app})",
+        "missing_application_date": f"{status} IS NOT NULL AND {status} <> 'open' AND ({app}) IS NULL",
+        "repeated_row": "copies > 1",
+        "unknown_status": f"{status} IS NULL OR {status} NOT IN ({', '.join(repr(s) for s in STAGES)})",
+    }
+    items = ", ".join(f"CASE WHEN {checks[r]} THEN '{r}' END" for r in RULES)
+    cols = ", ".join(RAW_COLUMNS)
+    return f"""WITH c AS (SELECT {cols}, count(*) OVER (PARTITION BY {cols}) AS copies FROM job_applications),
+i AS (SELECT {cols}, list_filter([{items}], lambda x: x IS NOT NULL) AS issues FROM c)"""
+
+
+# Reference SQL (DuckDB) of snapshot_quarantine.
+SNAPSHOT_QUARANTINE_SQL = _issues_sql() + f" SELECT {', '.join(RAW_COLUMNS)}, issues FROM i WHERE len(issues) > 0"
+
+# Reference SQL (DuckDB) of data_quality_summary.
+DATA_QUALITY_SUMMARY_SQL = _issues_sql() + ", r(rule) AS (VALUES " + ", ".join(f"('{r}')" for r in RULES) + """)
+SELECT rule, (SELECT count(*) FROM i WHERE list_contains(issues, rule))::BIGINT AS rows_failing,
+  CASE WHEN (SELECT count(*) FROM i) > 0
+       THEN round(100.0 * (SELECT count(*) FROM i WHERE list_contains(issues, rule)) / (SELECT count(*) FROM i), 1)
+       ELSE 0 END::DOUBLE AS share_pct FROM r"""
