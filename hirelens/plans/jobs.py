@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.cleaning import cleaned_columns, normalize_applications
 from hirelens.operators import (
-    activity, approx, companies, durations, history, notes_audit, profiling, quality, sampling, status,
+    activity, approx, companies, durations, history, models, notes_audit, profiling, quality, sampling, status,
 )
 from hirelens.plans import report
 from hirelens.session import work_dir
@@ -239,3 +239,13 @@ def funnel_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_file_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bundled status-count SQL file run against the cleaned snapshot."""
     return report.sql_file_query(cleaned_snapshot(spark, tables_dir), report.bundled_sql("status_counts"))
+
+
+def outcome_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome probabilities for open submissions, from a forest fit on closed ones."""
+    return models.outcome_classifier(cleaned_snapshot(spark, tables_dir))
+
+
+def time_to_outcome_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted days to rejection or ghosting for waiting applications."""
+    return models.time_to_outcome_model(cleaned_snapshot(spark, tables_dir))

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hirelens.functions.cleaning import normalize_applications
+from hirelens.functions.cleaning import NORMALIZE_APPLICATIONS_SQL, normalize_applications
 from hirelens.operators import activity, durations, profiling, status
 
 MANIFEST_SCHEMA = T.StructType([
@@ -104,3 +104,10 @@ def sql_file_query(apps: DataFrame, sql_path: str | None = None, sql_text: str |
 def bundled_sql(name: str) -> str:
     """Path of a SQL file shipped with the library (``hirelens/plans/sql``)."""
     return os.path.join(os.path.dirname(__file__), "sql", f"{name}.sql")
+
+
+# Reference SQL (DuckDB) of the bundled status_counts.sql over the cleaned snapshot.
+STATUS_COUNTS_SQL = (
+    "WITH applications AS (" + NORMALIZE_APPLICATIONS_SQL + ") SELECT status, count(*)::BIGINT AS applications, min(application_date) AS first_application, "
+    "max(application_date) AS latest_application FROM applications GROUP BY status"
+)
