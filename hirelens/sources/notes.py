@@ -137,8 +137,8 @@ def read_notes_folder(spark: SparkSession, folder: str, path_root: str | None =
     notes in a synced table instead when they matter.
     """
     root = (path_root or folder).rstrip("/")
-    df = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-          .text(folder)
+    df = (spark.read.option("recursiveFileLookup", "true")
+          .text(folder, wholetext=True)
           .select(F.col("value").alias("content"),
                   F.col("_metadata.file_path").alias("file_path"),
                   F.col("_metadata.file_modification_time").alias("modified_at")))
