@@ -177,8 +177,12 @@ def snapshot_change_capture_job(spark: SparkSession, tables_dir: str) -> DataFra
 def export_history_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, de-duplicated export history, written partitioned by export month."""
     path = work_dir(spark, "export_history_clean")
+    # Range partitioning on (month, note, time) balances tasks by sampled row
+    # counts: a month holding a large share of rows spans many tasks, and each
+    # task writes files for few months.
     (history.export_history_clean(read_prior_exports(spark, tables_dir))
-     .repartition("export_month").write.mode("overwrite").partitionBy("export_month").parquet(path))
+     .repartitionByRange("export_month", "filename", "exported_at")
+     .write.mode("overwrite").partitionBy("export_month").parquet(path))
     return spark.read.parquet(path).drop("export_month")
 
 
