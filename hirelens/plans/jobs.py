@@ -48,6 +48,7 @@ status_overview_by_company_job = _apps_job(status.status_overview_by_company)
 company_summary_stats_job = _apps_job(status.company_summary_stats)
 interview_rate_by_company_job = _apps_job(status.interview_rate_by_company)
 top_companies_job = _apps_job(status.top_companies)
+company_funnel_conversion_job = _apps_job(status.company_funnel_conversion)
 
 rejection_duration_job = _apps_job(durations.rejection_duration)
 rejection_duration_stats_job = _apps_job(durations.rejection_duration_stats)
@@ -230,6 +231,11 @@ def notes_snapshot_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFr
                                                 cleaned_snapshot(spark, tables_dir))
 
 
+def notes_modified_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between each note's end date and its last modification."""
+    return notes_audit.notes_modified_lag(read_notes_table(spark, tables_dir))
+
+
 def report_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine report datasets from the cleaned snapshot, written under the job folder."""
     return report.report_sink(cleaned_snapshot(spark, tables_dir), work_dir(spark, "report_sink"), REPORT_TIME)
