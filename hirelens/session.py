@@ -37,8 +37,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared filesystem folder and is
-    used as is. Only a session without it (a laptop or a test) gets a fresh
-    local folder, which is also registered for ``DataFrame.checkpoint``.
+    used as is. Only a local-mode session without it (a laptop or a test) gets
+    a fresh local folder, which is also registered for ``DataFrame.checkpoint``;
+    a cluster session without it is an error, since a folder on one machine is
+    not visible to the executors.
     """
     global _LOCAL_CHECKPOINT_DIR
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -49,10 +51,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on a filesystem shared by all executors")
     if _LOCAL_CHECKPOINT_DIR is None:
         _LOCAL_CHECKPOINT_DIR = tempfile.mkdtemp(prefix="hirelens-ckpt-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(_LOCAL_CHECKPOINT_DIR)
+    sc.setCheckpointDir(_LOCAL_CHECKPOINT_DIR)
     return _LOCAL_CHECKPOINT_DIR
 
 
