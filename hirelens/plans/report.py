@@ -9,6 +9,7 @@ previous run; row counts come back from the written Parquet footers.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -51,12 +52,21 @@ def _stamp(generated_at: datetime | str) -> str:
     return generated_at.strftime("%Y-%m-%d %H:%M")
 
 
-def _write_all(spark: SparkSession, apps: DataFrame, out_dir: str, datasets: dict) -> dict[str, int]:
-    counts = {}
-    for name, fn in datasets.items():
+def _write_all(spark: SparkSession, apps: DataFrame, out_dir: str, datasets: dict,
+               parallel_jobs: int = 4) -> dict[str, int]:
+    """Write each dataset under ``out_dir`` and return the row count written for it.
+
+    The datasets are independent small aggregates of the persisted rows, so
+    their jobs are submitted from a few threads at once and share the
+    executors instead of running one after another.
+    """
+    def write(name: str) -> int:
         path = os.path.join(out_dir, name)
-        fn(apps).write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+        datasets[name](apps).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = dict(zip(datasets, pool.map(write, datasets)))
     return counts
 
 
