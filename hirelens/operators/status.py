@@ -7,7 +7,7 @@ more than any other; the only joins are against the five-row status domain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.cleaning import NORMALIZE_APPLICATIONS_SQL
@@ -136,18 +136,20 @@ def interview_rate_by_company(apps: DataFrame) -> DataFrame:
             .withColumn("interview_rate", F.col("interviewed") / F.col("submitted")))
 
 
-def company_funnel_conversion(apps: DataFrame) -> DataFrame:
-    """Per company, how far submissions got: answers, interviews and offers.
+def funnel_conversion(apps: DataFrame, key: Column, key_name: str) -> DataFrame:
+    """Per value of ``key``, how far submissions got: answers, interviews and offers.
 
-    Over submissions with a company. responses: the employer answered (an
-    interview date, a rejection or an offer). Rates divide by submissions,
-    except interview_to_offer_rate, which divides offers after an interview
-    by interviews and is NULL for a company that never interviewed.
+    Over submissions. responses: the employer answered (an interview date, a
+    rejection or an offer). Rates divide by submissions, except
+    interview_to_offer_rate, which divides offers after an interview by
+    interviews and is NULL for a group that never interviewed. One
+    partially aggregated group-by, so a very common key costs one row per
+    task before the shuffle.
     """
     interviewed = F.col("interview_date").isNotNull()
     offer = F.col("status") == "offer"
     answered = interviewed | F.col("status").isin("rejected", "offer")
-    counts = (apps.where(is_submitted() & F.col("company").isNotNull()).groupBy("company").agg(
+    counts = (apps.where(is_submitted()).groupBy(key.alias(key_name)).agg(
         F.count(F.lit(1)).alias("submissions"),
         count_where(answered).cast("long").alias("responses"),
         count_where(interviewed).cast("long").alias("interviews"),
@@ -155,7 +157,7 @@ def company_funnel_conversion(apps: DataFrame) -> DataFrame:
         count_where(interviewed & offer).cast("long").alias("offers_after_interview")))
     n = F.col("submissions")
     return counts.select(
-        "company", "submissions", "responses", "interviews", "offers", "offers_after_interview",
+        key_name, "submissions", "responses", "interviews", "offers", "offers_after_interview",
         (F.col("responses") / n).alias("response_rate"),
         (F.col("interviews") / n).alias("interview_rate"),
         (F.col("offers") / n).alias("offer_rate"),
@@ -163,6 +165,11 @@ def company_funnel_conversion(apps: DataFrame) -> DataFrame:
         .alias("interview_to_offer_rate"))
 
 
+def company_funnel_conversion(apps: DataFrame) -> DataFrame:
+    """Funnel conversion per company (rows without a company left out), for ranking employers."""
+    return funnel_conversion(apps.where(F.col("company").isNotNull()), F.col("company"), "company")
+
+
 def top_companies(apps: DataFrame, k: int = 20) -> DataFrame:
     """The k companies with the most submissions, ranked 1..k, ties by name.
 
@@ -256,16 +263,21 @@ c AS (SELECT company, count(*)::BIGINT AS submissions FROM apps
 SELECT row_number() OVER (ORDER BY submissions DESC, company)::BIGINT AS rank, company, submissions
 FROM c QUALIFY rank <= 20"""
 
-# Reference SQL (DuckDB) of company_funnel_conversion.
-COMPANY_FUNNEL_CONVERSION_SQL = f"""WITH {_APPS},
-c AS (SELECT company, count(*)::BIGINT AS submissions,
+def funnel_conversion_sql(source: str, key: str, extra_where: str = "") -> str:
+    """Reference SQL (DuckDB) body of funnel_conversion over relation ``source`` grouped by ``key``."""
+    return f"""c AS (SELECT {key}, count(*)::BIGINT AS submissions,
   count(*) FILTER (WHERE interview_date IS NOT NULL OR status IN ('rejected', 'offer'))::BIGINT AS responses,
   count(interview_date)::BIGINT AS interviews,
   count(*) FILTER (WHERE status = 'offer')::BIGINT AS offers,
   count(*) FILTER (WHERE status = 'offer' AND interview_date IS NOT NULL)::BIGINT AS offers_after_interview
-  FROM apps WHERE status IS NOT NULL AND status <> 'open' AND application_date IS NOT NULL AND company IS NOT NULL
-  GROUP BY company)
+  FROM {source} WHERE status IS NOT NULL AND status <> 'open' AND application_date IS NOT NULL {extra_where}
+  GROUP BY {key})
 SELECT *, responses / submissions::DOUBLE AS response_rate, interviews / submissions::DOUBLE AS interview_rate,
   offers / submissions::DOUBLE AS offer_rate,
   CASE WHEN interviews > 0 THEN offers_after_interview / interviews::DOUBLE END AS interview_to_offer_rate
 FROM c"""
+
+
+# Reference SQL (DuckDB) of company_funnel_conversion.
+COMPANY_FUNNEL_CONVERSION_SQL = f"""WITH {_APPS},
+{funnel_conversion_sql("apps", "company", "AND company IS NOT NULL")}"""

@@ -208,6 +208,7 @@ def data_quality_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 company_aliases_job = _apps_job(companies.company_aliases)
 role_keywords_job = _apps_job(companies.role_keywords)
 posting_host_counts_job = _apps_job(companies.posting_host_counts)
+posting_host_conversion_job = _apps_job(companies.posting_host_conversion)
 duplicate_application_clusters_job = _apps_job(companies.duplicate_application_clusters)
 approx_distinct_companies_by_month_job = _apps_job(approx.approx_distinct_companies_by_month)
 approx_rejection_duration_quantiles_job = _apps_job(approx.approx_rejection_duration_quantiles)
