@@ -181,17 +181,25 @@ def daily_open_backlog(apps: DataFrame, last_day: str = "2026-07-05") -> DataFra
     -1 on its end date (when the end is later); the counts are running sums of those per-day
     deltas over a gap-free calendar spine.
     """
-    sub = apps.where(is_submitted()).select("application_date", "end_date")
     d = F.to_date(F.lit(last_day))
-    opens_ever = F.col("end_date").isNull() | (F.col("end_date") > F.col("application_date"))
-    opens = sub.select(F.col("application_date").alias("day"), F.when(opens_ever, 1).otherwise(0).alias("d_open"),
-                       F.lit(1).alias("d_sub"))
-    closes = (sub.where(F.col("end_date") > F.col("application_date"))
-              .select(F.col("end_date").alias("day"), F.lit(-1).alias("d_open"), F.lit(0).alias("d_sub")))
-    deltas = (opens.unionByName(closes).where(F.col("day") <= d)
+    closes_later = F.col("end_date") > F.col("application_date")
+    opens_ever = F.col("end_date").isNull() | closes_later
+    # Both deltas of a row come out of one scan; a row that never closes
+    # later gives a NULL closing day, dropped below.
+    row_deltas = F.array(
+        F.struct(F.col("application_date").alias("day"), F.when(opens_ever, 1).otherwise(0).alias("d_open"),
+                 F.lit(1).alias("d_sub")),
+        F.struct(F.when(closes_later, F.col("end_date")).alias("day"), F.lit(-1).alias("d_open"),
+                 F.lit(0).alias("d_sub")))
+    deltas = (apps.where(is_submitted()).select(F.inline(row_deltas))
+              .where(F.col("day").isNotNull() & (F.col("day") <= d))
               .groupBy("day").agg(F.sum("d_open").alias("d_open"), F.sum("d_sub").alias("d_sub")))
-    first = sub.agg(F.min("application_date").alias("first"))
-    spine = (first.where(F.col("first").isNotNull() & (F.col("first") <= d))
+    # The first application date is the least day with a submission; a
+    # closing day always follows its application date, so none comes earlier.
+    # Reading both sums keeps this the same aggregate as the one joined below,
+    # so adaptive execution reuses its shuffle instead of scanning again.
+    first = deltas.agg(F.min(F.when((F.col("d_sub") > 0) & F.col("d_open").isNotNull(), F.col("day"))).alias("first"))
+    spine = (first.where(F.col("first").isNotNull())
              .select(F.explode(F.sequence(F.col("first"), d)).alias("day")))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (spine.join(deltas, "day", "left")
