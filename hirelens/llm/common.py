@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` made, once nothing will read them again."""
+    for table in tables:
+        for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+            store, path = fs.FileSystem.from_uri(folder)
+            store.delete_dir(path)
+
+
 def text_key(text: Column) -> Column:
     """Tells apart rows that share a doc_id but not the text."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

@@ -11,18 +11,17 @@ preceded by different bytes is a maximal repeat, with all its occurrences.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import documents, text_key, written
+from hirelens.llm.common import discard, documents, text_key, written
 
 WINDOW = 50
 ANCHOR_BYTES = 20
@@ -276,8 +275,8 @@ def _copies_of(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     useful = (owner < rows.column("first").to_numpy()[of]) | (rows.column("last").to_numpy()[of] > owner)
     of, start, end, owner = of[useful], start[useful], end[useful], owner[useful]
     yield pa.RecordBatch.from_arrays(
-        [rows.column("key").take(pa.array(of)), rows.column("part").take(pa.array(of)), pa.array(start), pa.array(end),
-         pa.array(owner)], ["key", "part", "from", "to", "owner"])
+        [rows.column("key").take(pa.array(of)), rows.column("digest").take(pa.array(of)), pa.array(start), pa.array(end),
+         pa.array(owner)], ["key", "digest", "from", "to", "owner"])
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -336,13 +335,17 @@ def without_repeats(docs: DataFrame, with_text: bool = True, common_anchor: int
     cut = texts.join(chosen, ["ident", "text_key"]).select(F.col("ident").alias("doc_id"), "text", "anchors", "common")
     parts = written(cut.mapInArrow(
         lambda batches: _gathered(_part_batches(batches), 50_000), "key long, part binary, doc_id long, start long"), "parts")
-    distinct = parts.groupBy("key", "part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = distinct.repartition("key").sortWithinPartitions("key").mapInArrow(
-        partial(_copy_batches, parts_at_once=parts_at_once), "key long, part binary, `from` long, `to` long, owner long")
-    spans = parts.join(copies, ["key", "part"]).where("doc_id > owner").select(
+    discard(shared)
+    digest_of_part = F.xxhash64("part").alias("digest")
+    distinct = written(parts.groupBy("key", "part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "distinct")
+    copies = written(distinct.select("*", digest_of_part).repartition("key").sortWithinPartitions("key").mapInArrow(
+        partial(_copy_batches, parts_at_once=parts_at_once), "key long, digest long, `from` long, `to` long, owner long"), "copies")
+    discard(distinct)
+    spans = parts.select("key", digest_of_part, "doc_id", "start").join(copies, ["key", "digest"]).where("doc_id > owner").select(
         F.col("doc_id").alias("ident"), F.struct((F.col("start") + F.col("from")).alias("from"),
                                                  (F.col("start") + F.col("to")).alias("to")).alias("span"))
     spans = written(spans.groupBy("ident").agg(F.collect_set("span").alias("spans")), "spans")
+    discard(parts, copies)
     repeated = firsts.where("last > first").select("text_key", "digest", "first")
     marked = texts.withColumn("digest", digest).join(repeated, ["text_key", "digest"], "left").join(spans, "ident", "left")
     copied = F.coalesce((F.col("ident") > F.col("first")) & (F.octet_length("text") >= WINDOW), F.lit(False))
