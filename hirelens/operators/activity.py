@@ -231,83 +231,6 @@ def stalled_applications(apps: DataFrame, as_of: str = "2026-07-05", min_days: i
 
 
 _APPS = f"apps AS ({NORMALIZE_APPLICATIONS_SQL})"
-_EVENTS = """lc_events AS (
-  SELECT application_date AS event_date, 'submission' AS event_type, company FROM apps
-    WHERE status IS NOT NULL AND status <> 'open' AND application_date IS NOT NULL
-  UNION ALL SELECT end_date, 'rejection', company FROM apps WHERE status = 'rejected' AND end_date IS NOT NULL
-  UNION ALL SELECT interview_date, 'interview', company FROM apps WHERE interview_date IS NOT NULL)"""
-_COUNTS = """count(*) FILTER (WHERE event_type = 'submission')::BIGINT AS submissions,
-  count(*) FILTER (WHERE event_type = 'rejection')::BIGINT AS rejections,
-  count(*) FILTER (WHERE event_type = 'interview')::BIGINT AS interviews"""
-
-# Reference SQL (DuckDB) of lifecycle_events.
-LIFECYCLE_EVENTS_SQL = f"WITH {_APPS}, {_EVENTS} SELECT event_date, event_type FROM lc_events"
-
-# Reference SQL (DuckDB) of daily_event_counts.
-DAILY_EVENT_COUNTS_SQL = f"WITH {_APPS}, {_EVENTS} SELECT event_date, {_COUNTS} FROM lc_events GROUP BY event_date"
-
-# Reference SQL (DuckDB) of cumulative_timeline.
-CUMULATIVE_TIMELINE_SQL = f"""WITH d AS ({DAILY_EVENT_COUNTS_SQL})
-SELECT event_date, sum(submissions) OVER w::BIGINT AS cumulative_submissions,
-  sum(rejections) OVER w::BIGINT AS cumulative_rejections, sum(interviews) OVER w::BIGINT AS cumulative_interviews
-FROM d WINDOW w AS (ORDER BY event_date) ORDER BY event_date"""
-
-# Reference SQL (DuckDB) of timeline_end_labels.
-TIMELINE_END_LABELS_SQL = f"SELECT * FROM ({CUMULATIVE_TIMELINE_SQL}) ORDER BY event_date DESC LIMIT 1"
-
-_WEEKDAY = """CASE isodow(event_date) WHEN 1 THEN 'Monday' WHEN 2 THEN 'Tuesday' WHEN 3 THEN 'Wednesday'
-  WHEN 4 THEN 'Thursday' WHEN 5 THEN 'Friday' WHEN 6 THEN 'Saturday' ELSE 'Sunday' END"""
-
-# Reference SQL (DuckDB) of rejections_by_weekday.
-REJECTIONS_BY_WEEKDAY_SQL = f"""WITH {_APPS}, {_EVENTS}
-SELECT {_WEEKDAY} AS weekday, count(*)::BIGINT AS count, isodow(event_date)::BIGINT AS sort_order
-FROM lc_events WHERE event_type = 'rejection' GROUP BY ALL ORDER BY sort_order"""
-
-# Reference SQL (DuckDB) of submissions_by_weekday.
-SUBMISSIONS_BY_WEEKDAY_SQL = REJECTIONS_BY_WEEKDAY_SQL.replace("'rejection' GROUP", "'submission' GROUP")
-
-# Reference SQL (DuckDB) of weekday_activity.
-WEEKDAY_ACTIVITY_SQL = f"""WITH {_APPS}, {_EVENTS}
-SELECT {_WEEKDAY} AS weekday, count(*) FILTER (WHERE event_type = 'submission')::BIGINT AS submissions,
-  count(*) FILTER (WHERE event_type = 'rejection')::BIGINT AS rejections, isodow(event_date)::BIGINT AS sort_order
-FROM lc_events WHERE event_type IN ('submission', 'rejection') GROUP BY ALL ORDER BY sort_order"""
-
-# Reference SQL (DuckDB) of monthly_activity.
-MONTHLY_ACTIVITY_SQL = f"""WITH {_APPS}, {_EVENTS}
-SELECT date_trunc('month', event_date)::DATE AS month,
-  count(*) FILTER (WHERE event_type = 'submission')::BIGINT AS submissions,
-  count(*) FILTER (WHERE event_type = 'rejection')::BIGINT AS rejections
-FROM lc_events WHERE event_type <> 'interview' GROUP BY 1 ORDER BY 1"""
-
-# Reference SQL (DuckDB) of monthly_event_counts.
-MONTHLY_EVENT_COUNTS_SQL = f"""WITH {_APPS}, {_EVENTS}
-SELECT date_trunc('month', event_date)::DATE AS month, {_COUNTS} FROM lc_events GROUP BY 1 ORDER BY 1"""
-
-# Reference SQL (DuckDB) of weekly_activity.
-WEEKLY_ACTIVITY_SQL = f"""WITH {_APPS}, {_EVENTS}
-SELECT (event_date - (isodow(event_date) - 1)::INTEGER)::DATE AS week_start, {_COUNTS} FROM lc_events GROUP BY 1 ORDER BY 1"""
-
-# Reference SQL (DuckDB) of rolling_28_day_submissions.
-ROLLING_28_DAY_SUBMISSIONS_SQL = f"""WITH {_APPS}, {_EVENTS},
-d AS (SELECT event_date, count(*) AS submissions FROM lc_events WHERE event_type = 'submission' GROUP BY 1)
-SELECT a.event_date, a.submissions::BIGINT AS submissions,
-  (SELECT sum(b.submissions) FROM d b WHERE b.event_date BETWEEN a.event_date - 27 AND a.event_date)::BIGINT AS trailing_28_days
-FROM d a"""
-
-# Reference SQL (DuckDB) of cumulative_timeline_by_company.
-CUMULATIVE_TIMELINE_BY_COMPANY_SQL = f"""WITH {_APPS}, {_EVENTS},
-d AS (SELECT company, event_date, {_COUNTS} FROM lc_events GROUP BY company, event_date)
-SELECT company, event_date, sum(submissions) OVER w::BIGINT AS cumulative_submissions,
-  sum(rejections) OVER w::BIGINT AS cumulative_rejections, sum(interviews) OVER w::BIGINT AS cumulative_interviews
-FROM d WINDOW w AS (PARTITION BY company ORDER BY event_date)"""
-
-# Reference SQL (DuckDB) of application_bursts with the default gap of 3 days.
-APPLICATION_BURSTS_SQL = f"""WITH {_APPS}, {_EVENTS},
-d AS (SELECT event_date, count(*) AS n FROM lc_events WHERE event_type = 'submission' GROUP BY 1),
-g AS (SELECT *, CASE WHEN event_date - lag(event_date) OVER (ORDER BY event_date) <= 3 THEN 0 ELSE 1 END AS new_burst FROM d),
-b AS (SELECT *, sum(new_burst) OVER (ORDER BY event_date) AS burst FROM g)
-SELECT min(event_date) AS burst_start, max(event_date) AS burst_end, count(*)::BIGINT AS active_days,
-  sum(n)::BIGINT AS submissions, (max(event_date) - min(event_date) + 1)::BIGINT AS days FROM b GROUP BY burst"""
 
 # Reference SQL (DuckDB) of daily_open_backlog with the default last day 2026-07-05.
 DAILY_OPEN_BACKLOG_SQL = f"""WITH {_APPS},

@@ -128,7 +128,7 @@ REPORT_TIME = "2026-07-05 19:00"
 
 def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw snapshot as a quoted CSV folder and read it back."""
-    path = work_dir(spark, "csv_export")
+    path = work_dir(spark, "csv_export", fresh=True)
     return csv_snapshot.csv_export(read_snapshot(spark, tables_dir), path)
 
 
@@ -140,7 +140,7 @@ def notes_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notes_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned applications from the notes, written as a table and read back."""
     apps = normalize_applications(notes.notes_scan(read_notes_table(spark, tables_dir)))
-    path = work_dir(spark, "notes_ingest")
+    path = work_dir(spark, "notes_ingest", fresh=True)
     apps.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -148,12 +148,12 @@ def notes_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notes_to_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notes exported as one CSV snapshot folder, read back."""
     raw = notes.notes_scan(read_notes_table(spark, tables_dir))
-    return csv_snapshot.csv_export(raw, work_dir(spark, "notes_to_csv_export"))
+    return csv_snapshot.csv_export(raw, work_dir(spark, "notes_to_csv_export", fresh=True))
 
 
 def status_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of every note, written as a table and read back."""
-    base_path = work_dir(spark, "status_history_scd2/base")
+    base_path = work_dir(spark, "status_history_scd2/base", fresh=True)
     prior = read_prior_exports(spark, tables_dir)
     history.scd2_from_versions(history.chosen_versions(history.all_versions(prior))) \
         .write.mode("overwrite").parquet(base_path)
@@ -162,14 +162,14 @@ def status_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap_versions = history.chosen_versions(
         snap.select(history.utc_timestamp(history.DEFAULT_SNAPSHOT_TIME).alias("exported_at"),
                     *history.RAW_COLUMNS))
-    cur_path = work_dir(spark, "status_history_scd2/current")
+    cur_path = work_dir(spark, "status_history_scd2/current", fresh=True)
     history.scd2_apply_snapshot(base, snap_versions).write.mode("overwrite").parquet(cur_path)
     return spark.read.parquet(cur_path)
 
 
 def snapshot_change_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change set of the latest snapshot against the last export, written and read back."""
-    path = work_dir(spark, "snapshot_change_capture")
+    path = work_dir(spark, "snapshot_change_capture", fresh=True)
     history.snapshot_change_capture(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir)) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -177,7 +177,7 @@ def snapshot_change_capture_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def export_history_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, de-duplicated export history, written partitioned by export month."""
-    path = work_dir(spark, "export_history_clean")
+    path = work_dir(spark, "export_history_clean", fresh=True)
     # Range partitioning on (month, note, time) balances tasks by sampled row
     # counts: a month holding a large share of rows spans many tasks, and each
     # task writes files for few months.
@@ -190,13 +190,13 @@ def export_history_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined raw rows with reasons; passing rows go, cleaned, to a clean table."""
     raw = read_snapshot(spark, tables_dir)
-    flagged_path = work_dir(spark, "snapshot_quarantine/flagged")
+    flagged_path = work_dir(spark, "snapshot_quarantine/flagged", fresh=True)
     quality.with_issues(raw).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
-    q_path = work_dir(spark, "snapshot_quarantine/quarantine")
+    q_path = work_dir(spark, "snapshot_quarantine/quarantine", fresh=True)
     flagged.where(F.size("issues") > 0).write.mode("overwrite").parquet(q_path)
     (flagged.where(F.size("issues") == 0).select(*cleaned_columns())
-     .write.mode("overwrite").parquet(work_dir(spark, "snapshot_quarantine/clean")))
+     .write.mode("overwrite").parquet(work_dir(spark, "snapshot_quarantine/clean", fresh=True)))
     return spark.read.parquet(q_path)
 
 

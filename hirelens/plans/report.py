@@ -9,8 +9,10 @@ previous run; row counts come back from the written Parquet footers.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,33 +72,49 @@ def _write_all(spark: SparkSession, apps: DataFrame, out_dir: str, datasets: dic
     return counts
 
 
-def report_sink(apps: DataFrame, out_dir: str, generated_at: datetime | str) -> DataFrame:
-    """Write the nine report datasets under ``out_dir``; return the manifest."""
-    spark = apps.sparkSession
+def _datasets(extra: dict[str, Callable[[DataFrame], DataFrame] | str] | None) -> dict:
+    """The report's datasets and the caller's own, each a function of the applications or a SQL file."""
+    own = {name: query if callable(query) else partial(sql_file_query, sql_path=query)
+           for name, query in (extra or {}).items()}
+    if taken := own.keys() & REPORT_DATASETS.keys() | own.keys() & {"profile"}:
+        raise ValueError(f"names already in the report: {', '.join(sorted(taken))}")
+    return REPORT_DATASETS | own
+
+
+def report_sink(apps: DataFrame, out_dir: str, generated_at: datetime | str,
+                extra: dict[str, Callable[[DataFrame], DataFrame] | str] | None = None) -> DataFrame:
+    """Write the report datasets under ``out_dir``; return the manifest.
+
+    ``extra`` adds datasets by name: a function of the cleaned applications, or
+    the path of a SQL file that reads the view ``applications``.
+    """
+    spark, datasets = apps.sparkSession, _datasets(extra)
     cached = apps.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = _write_all(spark, cached, out_dir, REPORT_DATASETS)
+        counts = _write_all(spark, cached, out_dir, datasets)
     finally:
         cached.unpersist()
     stamp = _stamp(generated_at)
-    rows = [(name, int(counts[name]), stamp) for name in REPORT_DATASETS]
+    rows = [(name, int(counts[name]), stamp) for name in datasets]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-def funnel_report(raw: DataFrame, out_dir: str, generated_at: datetime | str) -> DataFrame:
+def funnel_report(raw: DataFrame, out_dir: str, generated_at: datetime | str,
+                  extra: dict[str, Callable[[DataFrame], DataFrame] | str] | None = None) -> DataFrame:
     """Clean and profile the raw snapshot, write the report datasets, return the manifest.
 
-    Profiles are written beside the datasets under ``out_dir/profile``.
+    Profiles are written beside the datasets under ``out_dir/profile``;
+    ``extra`` adds datasets as in ``report_sink``.
     """
-    spark = raw.sparkSession
+    spark, datasets = raw.sparkSession, _datasets(extra)
     apps = normalize_applications(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write_all(spark, apps, os.path.join(out_dir, "profile"), PROFILES)
-        counts = _write_all(spark, apps, out_dir, REPORT_DATASETS)
+        counts = _write_all(spark, apps, out_dir, datasets)
     finally:
         apps.unpersist()
     stamp = _stamp(generated_at)
-    rows = [(name, int(counts[name]), stamp) for name in REPORT_DATASETS]
+    rows = [(name, int(counts[name]), stamp) for name in datasets]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

@@ -16,6 +16,12 @@ keeps its date part.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,28 +135,32 @@ def notes_scan(notes: DataFrame, keep_path: bool = False) -> DataFrame:
     return kept.select(*extra, note_name(F.col("note_path")).alias("filename"), *raw_fields(F.col("fm")))
 
 
-def read_notes_folder(spark: SparkSession, folder: str, path_root: str | None = None) -> DataFrame:
-    """Read a vault folder into (note_path, content, modified_at), one row per file.
-
-    ``note_path`` is the path relative to ``path_root`` (default: ``folder``).
-    Spark's file listing skips names starting with ``_`` or ``.``; keep such
-    notes in a synced table instead when they matter.
-    """
-    root = (path_root or folder).rstrip("/")
-    df = (spark.read.option("recursiveFileLookup", "true")
-          .text(folder, wholetext=True)
-          .select(F.col("value").alias("content"),
-                  F.col("_metadata.file_path").alias("file_path"),
-                  F.col("_metadata.file_modification_time").alias("modified_at")))
-    decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
-    rel = F.regexp_replace(decoded, r"^(file:)?/*" + _escape_regex(root.lstrip("/")) + "/", "")
-    return df.select(rel.alias("note_path"), "content", "modified_at")
+def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    store, base = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        for path in batch.column("note_path").to_pylist():
+            with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                text = stream.read().decode("utf-8-sig", "replace")
+            info = store.get_file_info(f"{base}/{path}")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path]), pa.array([text]), pa.array([info.mtime], pa.timestamp("us", "UTC"))],
+                ["note_path", "content", "modified_at"])
 
 
-def _escape_regex(text: str) -> str:
-    import re
+def read_notes_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a vault folder into (note_path, content, modified_at), one row per file.
 
-    return re.escape(text)
+    ``note_path`` is the path relative to ``folder``. Every file counts, also
+    those whose names start with ``_`` or ``.``, which Spark's own readers
+    skip. The driver lists names only; executors read the files.
+    """
+    root = (folder if "://" in folder else os.path.abspath(folder)).rstrip("/")
+    store, base = fs.FileSystem.from_uri(root)
+    found = store.get_file_info(fs.FileSelector(base, recursive=True))
+    paths = [(f.path[len(base):].lstrip("/"),) for f in found if f.type == fs.FileType.File]
+    slices = max(1, min(len(paths), 10 * spark.sparkContext.defaultParallelism))
+    return spark.createDataFrame(paths, "note_path string").repartition(slices, "note_path").mapInArrow(
+        partial(_read_files, root=root), "note_path string, content string, modified_at timestamp")
 
 
 __all__ = ["notes_scan", "kept_notes", "read_notes_folder", "front_matter", "key_value",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from hirelens.functions.cleaning import RAW_SCHEMA, normalize_applications
 from hirelens.operators.notes_audit import note_front_matter_audit, note_tag_counts
 from hirelens.sources.csv_snapshot import csv_export, csv_scan
@@ -99,3 +101,21 @@ def test_read_notes_folder(spark, tmp_path):
     got = sorted(r.note_path for r in read_notes_folder(spark, folder).collect())
     assert got == ["sub/C++ dev.md", "x y.md"]
     assert sorted(r.filename for r in notes_scan(read_notes_folder(spark, folder)).collect()) == ["C++ dev", "x y"]
+
+
+def test_read_notes_folder_keeps_underscore_and_dot_names(spark, tmp_path):
+    for name in ("a.md", "_under.md", ".dot.md"):
+        (tmp_path / name).write_text("---\nstatus: open\n---\n")
+    found = notes_scan(read_notes_folder(spark, str(tmp_path)))
+    assert sorted(r.filename for r in found.collect()) == [".dot", "_under", "a"]
+
+
+def test_csv_files_of_one_folder_bind_by_their_own_headers(spark, tmp_path):
+    names = ["filename", "role", "company", "salary", "application-date", "interview-date", "end-date", "status", "source-url"]
+    for i, order in enumerate((names, [names[0], names[2], names[1], *names[3:]])):
+        (tmp_path / f"{i} part.csv").write_text(",".join(order) + "\n" + ",".join(f'"{n} {i}"' for n in order) + "\n")
+    got = csv_scan(spark, str(tmp_path)).orderBy("filename").collect()
+    assert [(r.role, r.company) for r in got] == [("role 0", "company 0"), ("role 1", "company 1")]
+    (tmp_path / "short.csv").write_text("filename,role\na,b\n")
+    with pytest.raises(ValueError, match="lacks columns"):
+        csv_scan(spark, str(tmp_path))
