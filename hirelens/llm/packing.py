@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.common import documents
-from hirelens.llm.word_tokens import word_tokens
+from hirelens.llm.word_tokens import byte_slices, word_tokens
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -32,6 +32,8 @@ SENTENCE_CUT, WORD_CUT = 8, 64
 SENTENCE_ENDS = (".", "!", "?")
 # Tokens that one run of the dynamic programming covers.
 RUN_TOKENS = 1 << 20
+# Bytes of text that are tokenized together.
+TEXT_BYTES = 8 << 20
 
 _PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids array<int>")
@@ -154,7 +156,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int
     # Each task numbers its own sequences.
     packer = Packer(length, ends, TaskContext.get().partitionId() << 36, with_ids)
     pieces: list[tuple] = []
-    for batch in batches:
+    for batch in (part for batch in batches for part in byte_slices(batch, "text", TEXT_BYTES)):
         ids, text_ends = tokens.encode(batch.column("text"))
         start = 0
         for doc_id, end in zip(batch.column("doc_id").to_pylist(), text_ends.tolist()):

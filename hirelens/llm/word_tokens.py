@@ -8,6 +8,7 @@ their ids.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # Words whose ids a process keeps; the table starts anew when it is full.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 800_000
 _MARKS = ".,;:!?"
 
 
@@ -78,6 +79,14 @@ class WordTokens:
         return ids, ends[np.cumsum(pc.list_value_length(split).to_numpy())]
 
 
+def byte_slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose ``column`` holds about ``most`` bytes each, or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1
+    for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 @lru_cache(maxsize=2)
 def word_tokens(path: str) -> WordTokens:
     """One ``WordTokens`` for each file and process."""
