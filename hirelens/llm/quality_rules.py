@@ -23,8 +23,9 @@ FENCE = 6.0
 MIN_GROUP = 100
 # Kept items of a sketch; ranks are off by about 1 / 1000.
 SKETCH_SIZE = 2000
-# Least width that counts as the interquartile range of each measure.
-MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.05, "repeat_share": 0.05}
+# Least width that counts as the interquartile range of each measure. One line
+# that a short text repeats is no reason to reject it.
+MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.05}
 
 
 def _neighbours_equal(sorted_items: Column, same, pick) -> Column:
