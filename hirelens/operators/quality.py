@@ -1,10 +1,10 @@
 """Row-level validation of the raw snapshot: quarantine and a scorecard.
 
 Every rule except ``repeated_row`` is a per-row expression. Repeats are found
-by counting each distinct raw row once (partial aggregation) and joining the
-count back on the nine values with null-safe keys; a very common row is a
-skewed join key that adaptive execution splits, rather than a window that
-would hold the whole group in one task.
+by counting equal rows (partial aggregation); only rows that occur more than
+once are joined back, on the nine values with null-safe keys, so that side is
+small where repeats are few. The scorecard needs no join: it applies the rules
+to each distinct row and adds up the rows behind it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.cleaning import RAW_COLUMNS, cleaned_columns, parse_iso_date, parse_salary, trim_spaces
-from hirelens.functions.predicates import STAGES, count_where
+from hirelens.functions.predicates import STAGES
 from hirelens.functions.stats import share_tenths
 
 # Rule names, as reported in ``issues`` and the scorecard.
@@ -28,15 +28,8 @@ def _given(col: str) -> Column:
     return F.col(col).isNotNull() & (trim_spaces(col) != "")
 
 
-def with_issues(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``issues``: sorted names of the rules each row breaks."""
-    r = raw.select(*RAW_COLUMNS).alias("r")
-    counts = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).alias("c")
-    cond = None
-    for c in RAW_COLUMNS:
-        term = F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}"))
-        cond = term if cond is None else cond & term
-    joined = r.join(counts, cond, "left").select(*[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS], "c._copies")
+def row_issues(repeated: Column) -> Column:
+    """Sorted names of the rules that a raw row breaks, given whether it occurs more than once."""
     status = trim_spaces(F.lower("status"))
     app = parse_iso_date("application_date")
     end = parse_iso_date("end_date")
@@ -48,10 +41,23 @@ def with_issues(raw: DataFrame) -> DataFrame:
         "bad_salary": _given("salary") & parse_salary("salary").isNull(),
         "end_before_application": app.isNotNull() & end.isNotNull() & (end < app),
         "missing_application_date": status.isNotNull() & (status != "open") & app.isNull(),
-        "repeated_row": F.col("_copies") > 1,
+        "repeated_row": repeated,
     }
-    issues = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in sorted(checks)]))
-    return joined.select(*RAW_COLUMNS, issues.alias("issues"))
+    return F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in sorted(checks)]))
+
+
+def _counted_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row with its number of copies."""
+    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def with_issues(raw: DataFrame) -> DataFrame:
+    """Raw rows plus ``issues``: sorted names of the rules each row breaks."""
+    repeated = _counted_rows(raw).where(F.col("_copies") > 1).select(
+        *[F.col(c).alias(f"_{c}") for c in RAW_COLUMNS], F.lit(True).alias("_repeated"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RAW_COLUMNS]
+    joined = raw.select(*RAW_COLUMNS).join(repeated, same, "left")
+    return joined.select(*RAW_COLUMNS, row_issues(F.col("_repeated").isNotNull()).alias("issues"))
 
 
 def snapshot_quarantine(raw: DataFrame) -> DataFrame:
@@ -66,9 +72,10 @@ def clean_passing_rows(raw: DataFrame) -> DataFrame:
 
 def data_quality_summary(raw: DataFrame) -> DataFrame:
     """Rows failing each rule and their share of all raw rows (all eight rules)."""
-    flagged = with_issues(raw)
-    counts = flagged.agg(F.count(F.lit(1)).alias("_total"), *[
-        count_where(F.array_contains("issues", r)).cast("long").alias(r) for r in RULES])
+    copies = F.col("_copies")
+    flagged = _counted_rows(raw).select(copies, row_issues(copies > 1).alias("issues"))
+    counts = flagged.agg(F.coalesce(F.sum(copies), F.lit(0)).alias("_total"), *[
+        F.coalesce(F.sum(F.when(F.array_contains("issues", r), copies)), F.lit(0)).alias(r) for r in RULES])
     rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows_failing")) for r in RULES])
     return (counts.select("_total", F.inline(rows))
             .select("rule", "rows_failing",

@@ -152,19 +152,21 @@ def notes_to_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of every note, written as a table and read back."""
-    base_path = work_dir(spark, "status_history_scd2/base", fresh=True)
-    prior = read_prior_exports(spark, tables_dir)
-    history.scd2_from_versions(history.chosen_versions(history.all_versions(prior))) \
-        .write.mode("overwrite").parquet(base_path)
-    base = spark.read.parquet(base_path)
-    snap = read_snapshot(spark, tables_dir)
-    snap_versions = history.chosen_versions(
-        snap.select(history.utc_timestamp(history.DEFAULT_SNAPSHOT_TIME).alias("exported_at"),
-                    *history.RAW_COLUMNS))
-    cur_path = work_dir(spark, "status_history_scd2/current", fresh=True)
-    history.scd2_apply_snapshot(base, snap_versions).write.mode("overwrite").parquet(cur_path)
-    return spark.read.parquet(cur_path)
+    """Type-2 history of every note, written as tables and read back.
+
+    The latest snapshot changes open periods only, so periods closed before it
+    stay in the files that hold them.
+    """
+    earlier = history.scd2_from_versions(history.chosen_versions(history.all_versions(
+        read_prior_exports(spark, tables_dir))))
+    earlier_path = work_dir(spark, "status_history_scd2/earlier", fresh=True)
+    earlier.write.partitionBy("is_current").parquet(earlier_path)
+    stored = spark.read.schema(earlier.schema).parquet(earlier_path).select(*earlier.columns)
+    snapshot = read_snapshot(spark, tables_dir).select(
+        history.utc_timestamp(history.DEFAULT_SNAPSHOT_TIME).alias("exported_at"), *history.RAW_COLUMNS)
+    latest_path = work_dir(spark, "status_history_scd2/latest", fresh=True)
+    history.scd2_open_after(stored.where("is_current"), history.chosen_versions(snapshot)).write.parquet(latest_path)
+    return stored.where("NOT is_current").unionByName(spark.read.parquet(latest_path))
 
 
 def snapshot_change_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
