@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 _LOCAL_CHECKPOINT_DIR: str | None = None
 
 # Settings every job relies on: UTC for calendar dates of timestamps, adaptive
-# execution for skewed keys and right-sized shuffles.
+# execution for skewed keys and right-sized shuffles, and streaming state on
+# disk, since it holds every note.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
