@@ -53,8 +53,7 @@ FRONT_MATTER_PATTERN = r"(?sd)\A---\r?\n(.*?\n)?---\r?(?:\n|\z)"
 
 def front_matter(content: Column) -> Column:
     """The front-matter block (lines between the fences), or NULL if none."""
-    has_fm = content.rlike(FRONT_MATTER_PATTERN)
-    return F.when(has_fm, F.coalesce(F.regexp_extract(content, FRONT_MATTER_PATTERN, 1), F.lit("")))
+    return F.get(F.regexp_extract_all(content, F.lit(FRONT_MATTER_PATTERN), 1), F.lit(0))
 
 
 def _key_pattern(key: str) -> str:
@@ -66,24 +65,23 @@ def has_key(fm: Column, key: str) -> Column:
     return fm.rlike(r"(?dm)^" + key.replace("-", r"\-") + r":")
 
 
-def strip_value(raw: Column) -> Column:
-    """Rest of a key line: drop a CR line end, trim spaces and tabs, unquote."""
-    v = F.btrim(F.regexp_replace(raw, r"\r\z", ""), F.lit(" \t"))
-    double_quoted = v.rlike(r'(?s)^".*"\z') & (F.length(v) >= 2)
-    single_quoted = v.rlike(r"(?s)^'.*'\z") & (F.length(v) >= 2)
-    body = F.when(F.length(v) >= 2, v.substr(F.lit(2), F.length(v) - 2))
-    unquoted = (
-        F.when(double_quoted, F.replace(body, F.lit('\\"'), F.lit('"')))
-        .when(single_quoted, F.replace(body, F.lit("''"), F.lit("'")))
-        .otherwise(v)
-    )
-    return F.nullif(unquoted, F.lit(""))
+def key_line(fm: Column, key: str) -> Column:
+    """Rest of the line of ``key`` without a CR line end, spaces and tabs around it; empty when absent."""
+    return F.btrim(F.regexp_replace(F.regexp_extract(fm, _key_pattern(key), 1), r"\r\z", ""), F.lit(" \t"))
+
+
+def unquoted(value: Column) -> Column:
+    """The value without one pair of enclosing quotes; NULL when nothing is left."""
+    inner = value.substr(F.lit(2), F.length(value) - 2)
+    return F.nullif(
+        F.when(value.rlike(r'(?s)^".*"\z'), F.replace(inner, F.lit('\\"'), F.lit('"')))
+        .when(value.rlike(r"(?s)^'.*'\z"), F.replace(inner, F.lit("''"), F.lit("'")))
+        .otherwise(value), F.lit(""))
 
 
 def key_value(fm: Column, key: str) -> Column:
     """Cleaned value of ``key`` in a front-matter block; NULL when absent or empty."""
-    raw = F.when(has_key(fm, key), F.regexp_extract(fm, _key_pattern(key), 1))
-    return strip_value(raw)
+    return unquoted(key_line(fm, key))
 
 
 def date_part(value: Column) -> Column:
@@ -101,20 +99,18 @@ def is_markdown(path: Column) -> Column:
     return path.endswith(".md")
 
 
-def with_front_matter(notes: DataFrame) -> DataFrame:
-    """Add ``fm`` (front-matter block or NULL) to a notes DataFrame."""
-    return notes.withColumn("fm", front_matter(F.col("content")))
+def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df`` with the named columns added, each computed once per row.
+
+    A plain projection is merged into later filters and projections, which then
+    repeat its expressions for every reference; a generator's output is not.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def raw_fields(fm: Column) -> list[Column]:
-    """The eight raw front-matter fields as columns named like the snapshot's."""
-    cols = []
-    for col_name, key in NOTE_KEYS.items():
-        v = key_value(fm, key)
-        if col_name in DATE_COLUMNS:
-            v = date_part(v)
-        cols.append(v.alias(col_name))
-    return cols
+def with_front_matter(notes: DataFrame) -> DataFrame:
+    """Add ``fm`` (front-matter block or NULL) to a notes DataFrame."""
+    return computed_once(notes, front_matter(F.col("content")).alias("fm"))
 
 
 def kept_notes(notes: DataFrame) -> DataFrame:
@@ -131,8 +127,13 @@ def notes_scan(notes: DataFrame, keep_path: bool = False) -> DataFrame:
     ``modified_at`` columns are carried along.
     """
     kept = kept_notes(notes)
-    extra = [F.col("note_path"), F.col("modified_at")] if keep_path else []
-    return kept.select(*extra, note_name(F.col("note_path")).alias("filename"), *raw_fields(F.col("fm")))
+    fm = F.col("fm")
+    lines = computed_once(kept, *[key_line(fm, key).alias(f"_{name}") for name, key in NOTE_KEYS.items()])
+    values = {name: unquoted(F.col(f"_{name}")) for name in NOTE_KEYS}
+    fields = computed_once(lines.drop("content", "fm"), *[
+        (date_part(value) if name in DATE_COLUMNS else value).alias(name) for name, value in values.items()])
+    extra = ["note_path", "modified_at"] if keep_path else []
+    return fields.select(*extra, note_name(F.col("note_path")).alias("filename"), *NOTE_KEYS)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
