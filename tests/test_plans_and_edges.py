@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelens.functions.cleaning import CLEAN_SCHEMA, RAW_SCHEMA, normalize_applications
-from hirelens.operators import activity, companies, durations, models, profiling, status
+from hirelens.operators import activity, companies, durations, history, models, profiling, quality, status
 from hirelens.plans import report
 from hirelens.plans.jobs import cleaned_snapshot
-from hirelens.sources.tables import read_snapshot
+from hirelens.sources.tables import read_prior_exports, read_snapshot
 
 
 def plan_text(df) -> str:
@@ -27,6 +28,17 @@ def test_event_queries_scan_once_and_stay_in_jvm(spark, small_tables):
     assert plan_text(activity.cumulative_timeline(apps)).count("FileScan") == 1
 
 
+def test_joins_are_planned_once(spark, small_tables):
+    raw = read_snapshot(spark, small_tables)
+    prior = read_prior_exports(spark, small_tables)
+    joins = lambda df: len(re.findall(r"(?:HashJoin|MergeJoin|NestedLoopJoin)\b", plan_text(df)))
+    assert joins(quality.with_issues(raw)) == 1
+    assert joins(quality.data_quality_summary(raw)) == 0
+    versions = history.chosen_versions(history.all_versions(prior))
+    periods = history.scd2_from_versions(versions)
+    assert joins(history.scd2_open_after(periods.where("is_current"), versions)) == 1
+
+
 def test_scan_prunes_columns(spark, small_tables):
     apps = cleaned_snapshot(spark, small_tables)
     plan = plan_text(status.status_overview(apps))
