@@ -113,6 +113,29 @@ def test_models_hold_out(spark, data_root):
     assert sums.agg(F.min("s"), F.max("s")).first() == pytest.approx((1.0, 1.0))
 
 
+def test_models_learn_a_known_signal(spark):
+    # Made-up applications from 1,000 posting hosts: the role decides both the outcome and how long it takes.
+    start = dt.date(2025, 1, 1)
+    kinds = [("analyst", "rejected", 10), ("engineer", "ghosted", 60), ("designer", "rejected", 30)]
+    rows = []
+    for i in range(3000):
+        role, state, days = kinds[i % 3]
+        day = start + dt.timedelta(days=i % 50)
+        waiting = i % 10 == 0
+        rows.append((f"n{i}", role, f"c{i % 40}", None, day, day if role == "designer" and not waiting else None,
+                     None if waiting else day + dt.timedelta(days=days), "waiting" if waiting else state,
+                     f"https://host{i % 1000}.example/{i}"))
+    apps = spark.createDataFrame(rows, CLEAN_SCHEMA).persist()
+    quality_of = models.outcome_classifier_holdout(apps).first()
+    assert quality_of.accuracy > 0.95 > 0.5 > quality_of.baseline_accuracy
+    error = models.time_to_outcome_holdout(apps).first()
+    assert error.mae < 0.3 * error.baseline_mae
+    as_of = dt.date(2025, 2, 20)
+    waiting = models.time_to_outcome_model(apps, as_of.isoformat()).collect()
+    assert len(waiting) == 300 and min(r.predicted_outcome_date for r in waiting) >= as_of
+    apps.unpersist()
+
+
 def test_report_run_replaces_output(spark, small_tables, tmp_path):
     raw = read_snapshot(spark, small_tables)
     out = str(tmp_path / "report")
