@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 _LOCAL_CHECKPOINT_DIR: str | None = None
 
 # Settings every job relies on: UTC for calendar dates of timestamps, adaptive
-# execution for skewed keys and right-sized shuffles, and streaming state on
-# disk, since it holds every note.
+# execution for skewed keys and right-sized shuffles, streaming state on disk,
+# since it holds every note, and checkpoints deleted once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
