@@ -65,7 +65,8 @@ def summary_stats(apps: DataFrame) -> DataFrame:
     )
 
 
-def _kpis_from_summary(summary: DataFrame) -> DataFrame:
+def kpis_from_summary(summary: DataFrame) -> DataFrame:
+    """Add known-status total, campaign length and submissions per week to rows of ``summary_stats``."""
     total = (F.col("total_open") + F.col("total_waiting") + F.col("total_interviewing")
              + F.col("total_rejected") + F.col("total_ghosted"))
     duration = days_between("latest_submission", "first_submission")
@@ -80,7 +81,7 @@ def _kpis_from_summary(summary: DataFrame) -> DataFrame:
 
 def campaign_kpis(apps: DataFrame) -> DataFrame:
     """Known-status total, campaign length in days and submissions per week."""
-    return _kpis_from_summary(summary_stats(apps)).select("total", "duration_days", "submissions_per_week")
+    return kpis_from_summary(summary_stats(apps)).select("total", "duration_days", "submissions_per_week")
 
 
 # Labels of the nine KPI rows, in display order.
@@ -94,7 +95,7 @@ def kpi_table(apps: DataFrame) -> DataFrame:
     The rate is printed with one decimal from its exact binary value, ties to
     even (Java's DecimalFormat, as ``format_number`` uses).
     """
-    k = _kpis_from_summary(summary_stats(apps))
+    k = kpis_from_summary(summary_stats(apps))
     values = [
         F.col("total").cast("string"),
         F.date_format("first_submission", "yyyy-MM-dd"),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.cleaning import cleaned_columns, normalize_applications
 from hirelens.operators import (
-    activity, approx, companies, durations, history, models, notes_audit, profiling, quality, sampling, status,
+    activity, approx, companies, durations, history, models, notes_audit, notes_body, profiling, quality, repair,
+    sampling, status,
 )
 from hirelens.plans import report
 from hirelens.session import work_dir
@@ -94,6 +95,11 @@ def state_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-
     return history.state_as_of(read_prior_exports(spark, tables_dir), as_of)
 
 
+def campaign_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The campaign summary as it stood after each export."""
+    return history.campaign_history(read_prior_exports(spark, tables_dir))
+
+
 def status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status-to-status moves between consecutive versions of each note."""
     return history.status_transitions(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir))
@@ -145,6 +151,37 @@ def notes_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def note_timeline_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated entries under the notes' Timeline headings."""
+    return notes_body.note_timeline_entries(read_notes_table(spark, tables_dir))
+
+
+def interview_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the notes' details with the interview rate of the notes that use them."""
+    return notes_body.interview_keywords(read_notes_table(spark, tables_dir))
+
+
+def applications_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest snapshot with gaps filled from notes and earlier exports, written and read back."""
+    path = work_dir(spark, "applications_repair", fresh=True)
+    repair.applications_repair(read_snapshot(spark, tables_dir), read_notes_table(spark, tables_dir),
+                               read_prior_exports(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def notes_restore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New notes for applications whose note is missing, written as files and as a table."""
+    path = work_dir(spark, "notes_restore/table", fresh=True)
+    repair.notes_restore(read_notes_table(spark, tables_dir), read_prior_exports(spark, tables_dir),
+                         read_snapshot(spark, tables_dir)).write.parquet(path)
+    restored = spark.read.parquet(path)
+    # A slash would make a folder of what stands before it.
+    name = F.concat(F.replace("filename", F.lit("/"), F.lit("%2F")), F.lit(".md"))
+    notes.write_notes_folder(restored.select(name.alias("note_path"), "content"),
+                             work_dir(spark, "notes_restore/notes", fresh=True))
+    return restored
+
+
 def notes_to_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notes exported as one CSV snapshot folder, read back."""
     raw = notes.notes_scan(read_notes_table(spark, tables_dir))
@@ -249,6 +286,12 @@ def funnel_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.funnel_report(read_snapshot(spark, tables_dir), work_dir(spark, "funnel_report"), REPORT_TIME)
 
 
+def report_with_user_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report with the bundled saved queries as further datasets."""
+    return report.report_with_user_queries(
+        read_snapshot(spark, tables_dir), work_dir(spark, "report_with_user_queries"), REPORT_TIME)
+
+
 def sql_file_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bundled status-count SQL file run against the cleaned snapshot."""
     return report.sql_file_query(cleaned_snapshot(spark, tables_dir), report.bundled_sql("status_counts"))

@@ -3,7 +3,8 @@
 The cleaned applications are persisted once and every dataset is computed
 from them, so the raw snapshot is scanned a single time per run. Each dataset
 is written with ``mode('overwrite')`` under the output folder, replacing the
-previous run; row counts come back from the written Parquet footers.
+previous run; row counts come back from the written Parquet footers. Datasets that an earlier run wrote under other
+names stay where they are; the manifest says which belong to this run.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.cleaning import NORMALIZE_APPLICATIONS_SQL, normalize_applications
 from hirelens.operators import activity, durations, profiling, status
+from hirelens.session import remove_folder, work_dir
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType(), False),
@@ -58,17 +62,25 @@ def _write_all(spark: SparkSession, apps: DataFrame, out_dir: str, datasets: dic
                parallel_jobs: int = 4) -> dict[str, int]:
     """Write each dataset under ``out_dir`` and return the row count written for it.
 
-    The datasets are independent small aggregates of the persisted rows, so
-    their jobs are submitted from a few threads at once and share the
-    executors instead of running one after another.
+    Results go to a folder of this run first and replace the earlier output
+    once all are there, so a query that fails changes nothing. The datasets are
+    independent small aggregates of the persisted rows, so their jobs are
+    submitted from a few threads at once and share the executors.
     """
-    def write(name: str) -> int:
-        path = os.path.join(out_dir, name)
-        datasets[name](apps).write.mode("overwrite").parquet(path)
+    staged = work_dir(spark, "report_run", fresh=True)
+
+    def compute(name: str) -> int:
+        path = f"{staged}/{name}"
+        datasets[name](apps).write.parquet(path)
         return spark.read.parquet(path).count()
 
+    def publish(name: str) -> None:
+        spark.read.parquet(f"{staged}/{name}").write.mode("overwrite").parquet(os.path.join(out_dir, name))
+
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        counts = dict(zip(datasets, pool.map(write, datasets)))
+        counts = dict(zip(datasets, pool.map(compute, datasets)))
+        list(pool.map(publish, datasets))
+    remove_folder(staged)
     return counts
 
 
@@ -109,8 +121,8 @@ def funnel_report(raw: DataFrame, out_dir: str, generated_at: datetime | str,
     spark, datasets = raw.sparkSession, _datasets(extra)
     apps = normalize_applications(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_all(spark, apps, os.path.join(out_dir, "profile"), PROFILES)
-        counts = _write_all(spark, apps, out_dir, datasets)
+        profiles = {f"profile/{name}": profile for name, profile in PROFILES.items()}
+        counts = _write_all(spark, apps, out_dir, profiles | datasets)
     finally:
         apps.unpersist()
     stamp = _stamp(generated_at)
@@ -118,6 +130,25 @@ def funnel_report(raw: DataFrame, out_dir: str, generated_at: datetime | str,
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+# Saved queries that a report with user queries runs unless told otherwise.
+SAVED_QUERIES = ("summary_stats", "submissions_by_weekday", "rejections_by_weekday")
+
+
+def report_with_user_queries(raw: DataFrame, out_dir: str, generated_at: datetime | str,
+                             queries: dict[str, str] | None = None) -> DataFrame:
+    """The whole report with one more dataset for each of the user's ``queries``.
+
+    ``queries`` maps names to SQL over the view ``applications``; the default is
+    the bundled ``SAVED_QUERIES``. The manifest tells which datasets are the user's.
+    """
+    if queries is None:
+        queries = {name: Path(bundled_sql(name)).read_text(encoding="utf-8") for name in SAVED_QUERIES}
+    manifest = funnel_report(raw, out_dir, generated_at,
+                             {name: partial(sql_file_query, sql_text=text) for name, text in queries.items()})
+    return manifest.select("dataset", (~F.col("dataset").isin(*REPORT_DATASETS)).alias("user_added"),
+                           "row_count", "generated_at")
+
+
 def sql_file_query(apps: DataFrame, sql_path: str | None = None, sql_text: str | None = None) -> DataFrame:
     """Run saved Spark SQL against ``apps`` exposed as the view ``applications``."""
     if sql_text is None:

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _LOCAL_CHECKPOINT_DIR: str | None = None
@@ -84,6 +85,12 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return "/".join(parts)
 
 
+def remove_folder(path: str) -> None:
+    """Delete a folder that the caller got from ``work_dir`` with ``fresh`` in this run."""
+    store, inner = fs.FileSystem.from_uri(path)
+    store.delete_dir(inner)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table stored as ``<tables_dir>/<name>.parquet``."""
     return os.path.join(tables_dir, f"{name}.parquet")

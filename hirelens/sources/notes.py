@@ -17,6 +17,7 @@ keeps its date part.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -119,6 +120,27 @@ def kept_notes(notes: DataFrame) -> DataFrame:
     return fm_notes.where(F.col("fm").isNotNull() & has_key(F.col("fm"), "status"))
 
 
+def note_fields(fm_notes: DataFrame) -> DataFrame:
+    """Replace ``fm`` by the eight raw fields that it holds."""
+    lines = computed_once(fm_notes, *[key_line(F.col("fm"), key).alias(f"_{name}") for name, key in NOTE_KEYS.items()])
+    values = {name: unquoted(F.col(f"_{name}")) for name in NOTE_KEYS}
+    fields = computed_once(lines.drop("fm"), *[
+        (date_part(value) if name in DATE_COLUMNS else value).alias(name) for name, value in values.items()])
+    return fields.drop(*[f"_{name}" for name in NOTE_KEYS])
+
+
+def sections(content: Column, title: str) -> Column:
+    """Texts below each heading with this ``title`` in a note's body, up to the next heading of its level or above.
+
+    A heading is a line of one to six ``#``, white space and a title, whose
+    case doesn't matter. Deeper headings and their texts belong to the section.
+    """
+    body = F.regexp_replace(content, FRONT_MATTER_PATTERN, "")
+    pattern = (r"(?dmsiU)^(#{1,6})[^\S\n]+" + re.escape(title)
+               + r"[^\S\n]*(?:\n|\z)(.*?)(?=^(?!\1#)#{1,6}[^\S\n]+\S|\z)")
+    return F.regexp_extract_all(body, F.lit(pattern), F.lit(2))
+
+
 def notes_scan(notes: DataFrame, keep_path: bool = False) -> DataFrame:
     """Raw application rows from notes: note name plus eight front-matter fields.
 
@@ -126,16 +148,16 @@ def notes_scan(notes: DataFrame, keep_path: bool = False) -> DataFrame:
     status keeps the row). With ``keep_path`` the ``note_path`` and
     ``modified_at`` columns are carried along.
     """
-    kept = kept_notes(notes)
-    fm = F.col("fm")
-    lines = computed_once(kept, *[key_line(fm, key).alias(f"_{name}") for name, key in NOTE_KEYS.items()])
-    values = {name: unquoted(F.col(f"_{name}")) for name in NOTE_KEYS}
-    fields = computed_once(lines.drop("content", "fm"), *[
-        (date_part(value) if name in DATE_COLUMNS else value).alias(name) for name, value in values.items()])
+    fields = note_fields(kept_notes(notes).drop("content"))
     extra = ["note_path", "modified_at"] if keep_path else []
     return fields.select(*extra, note_name(F.col("note_path")).alias("filename"), *NOTE_KEYS)
 
 
+def _vault(folder: str) -> str:
+    """``folder`` as an absolute path or URI."""
+    return (folder if ":/" in folder else os.path.abspath(folder)).rstrip("/")
+
+
 def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     store, base = fs.FileSystem.from_uri(root)
     for batch in batches:
@@ -155,7 +177,7 @@ def read_notes_folder(spark: SparkSession, folder: str) -> DataFrame:
     those whose names start with ``_`` or ``.``, which Spark's own readers
     skip. The driver lists names only; executors read the files.
     """
-    root = (folder if "://" in folder else os.path.abspath(folder)).rstrip("/")
+    root = _vault(folder)
     store, base = fs.FileSystem.from_uri(root)
     found = store.get_file_info(fs.FileSelector(base, recursive=True))
     paths = [(f.path[len(base):].lstrip("/"),) for f in found if f.type == fs.FileType.File]
@@ -164,5 +186,29 @@ def read_notes_folder(spark: SparkSession, folder: str) -> DataFrame:
         partial(_read_files, root=root), "note_path string, content string, modified_at timestamp")
 
 
-__all__ = ["notes_scan", "kept_notes", "read_notes_folder", "front_matter", "key_value",
+def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    store, base = fs.FileSystem.from_uri(root)
+    made = set()
+    for batch in batches:
+        for path, content in zip(batch.column("note_path").to_pylist(), batch.column("content").to_pylist()):
+            target = f"{base}/{path}"
+            parent = target.rpartition("/")[0]
+            if parent not in made:
+                store.create_dir(parent, recursive=True)
+                made.add(parent)
+            with store.open_output_stream(target, compression=None) as stream:
+                stream.write((content or "").encode())
+        yield batch.select(["note_path"])
+
+
+def write_notes_folder(notes: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` as a UTF-8 file at its ``note_path`` under ``folder``.
+
+    Executors write the files; a task that runs again writes the same ones.
+    """
+    notes.select("note_path", "content").mapInArrow(
+        partial(_write_files, root=_vault(folder)), "note_path string").write.format("noop").mode("overwrite").save()
+
+
+__all__ = ["notes_scan", "note_fields", "sections", "write_notes_folder", "kept_notes", "read_notes_folder", "front_matter", "key_value",
            "note_name", "is_markdown", "has_key", "with_front_matter", "KNOWN_KEYS", "RAW_COLUMNS"]
