@@ -5,7 +5,9 @@ the measures, one per language and source, give each group its own limits;
 small groups use their language's merged sketch. A document is rejected for
 too few words, for mostly repeated text, or for a measure far outside the
 range that is usual in its group. Limits are fences around the middle half of
-the group, not fixed shares, so a group without outliers loses nothing.
+the group, not fixed shares, so a group without outliers loses nothing. Where
+most texts share one value, such as no symbols, the spread of the group's upper
+part sets the width.
 """
 
 from __future__ import annotations
@@ -23,9 +25,13 @@ FENCE = 6.0
 MIN_GROUP = 100
 # Kept items of a sketch; ranks are off by about 1 / 1000.
 SKETCH_SIZE = 2000
-# Least width that counts as the interquartile range of each measure. One line
-# that a short text repeats is no reason to reject it.
-MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.05}
+# In a bell-shaped measure this quantile lies three quarters of the interquartile
+# range above the median. Outliers move it only if they are more than a seventh.
+UPPER = 0.85
+# Least width of each measure, against noise where nearly all texts are alike.
+MEASURES = {"word_length": 0.1, "symbol_share": 0.005, "dup_line_share": 0.03, "repeat_share": 0.01}
+# One line that a short text repeats, with its words, is no reason to reject it.
+FREE_LINES, FREE_WORDS = 1, 20
 
 
 def _neighbours_equal(sorted_items: Column, same, pick) -> Column:
@@ -81,14 +87,15 @@ def _measured(docs: DataFrame, carried: list[str]) -> DataFrame:
     df = df.select(
         "row", "lang", "source", F.col("m.words.n_words"), F.col("m.words.word_chars"), F.col("m.n_symbols"),
         F.col("m.lines.n_dup_lines"), F.col("m.words.n_repeat_words"), F.col("m.lines.n_lines"))
-    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+    share = lambda part, whole, free=0: F.coalesce(
+        F.try_divide(F.greatest(F.col(part) - free, F.lit(0)), F.col(whole)), F.lit(0.0))
     return written(df.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         "word_length": share("word_chars", "n_words"),
         "symbol_share": share("n_symbols", "word_chars"),
-        "dup_line_share": share("n_dup_lines", "n_lines"),
-        "repeat_share": share("n_repeat_words", "n_words")}), "quality")
+        "dup_line_share": share("n_dup_lines", "n_lines", FREE_LINES),
+        "repeat_share": share("n_repeat_words", "n_words", FREE_WORDS)}), "quality")
 
 
 def group_limits(measured: DataFrame) -> DataFrame:
@@ -104,8 +111,9 @@ def group_limits(measured: DataFrame) -> DataFrame:
     limits = []
     for name, least in MEASURES.items():
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = FENCE * F.greatest(high - low, F.lit(least))
+        low, middle, high, upper = (
+            F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75, UPPER))
+        reach = FENCE * F.greatest(high - low, upper - middle, F.lit(least))
         limits += [(low - reach).alias(f"low_{name}"), (high + reach).alias(f"high_{name}")]
     return both.select(F.col("s.lang").alias("g_lang"), F.col("s.source").alias("g_source"), *limits)
 

@@ -45,6 +45,20 @@ def test_limits_follow_each_group(spark):
     assert [r.row.doc_id for r in quality_rules.judge(docs, ["doc_id"]).where("not kept").collect()] == [400]
 
 
+def test_limits_hold_where_most_texts_have_no_symbols(spark):
+    """A tenth of symbols is too much in a source without any, but not where every fifth text has them."""
+    def marked(seed):
+        text = prose(seed, 80)
+        return text + " #" * (len("".join(text.split())) // 9)
+
+    rows = [(i, prose(i, 80), "en", "plain") for i in range(120)] + [(200, marked(200), "en", "plain")]
+    rows += [(300 + i, prose(i, 80) if i % 5 else marked(i), "en", "mixed") for i in range(120)]
+    line = "one line stands in this short text twice\n"
+    rows += [(500, prose(500, 60) + "\n" + line + line, "en", "plain")]
+    docs = spark.createDataFrame([(*r, 0, *[""] * 7) for r in rows], SCHEMA)
+    assert [r.row.doc_id for r in quality_rules.judge(docs, ["doc_id"]).where("not kept").collect()] == [200]
+
+
 def test_targets_and_taken_words(docs, texts, no_docs):
     sizes = defaultdict(int)
     for _, text, _, source in texts:
