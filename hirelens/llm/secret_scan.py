@@ -29,8 +29,15 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)(?![A-Za-z0-9_-])")
-# Base64 digits, also in lines as in key files, and hexadecimal digits of either case.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# In base64 a DER sequence starts with M and a letter up to P, and OpenSSH's format with its name. The start may follow a
+# written line break, whose letter is a digit too.
+_KEY_START = re.compile(
+    r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P][A-Za-z0-9+/]{2}|b3Bl)[A-Za-z0-9+/]{36}")
+# Lines of a key end as in files, indented or not, or as in strings: with a written \n, and perhaps a new string.
+_KEY_LINE = re.compile(
+    r"""(?:[\x20\t]*\r?\n[\x20\t]*|(?:\\+r)?\\+n(?:["']\s*\+?\s*["'])?[\x20\t]*)?([A-Za-z0-9+/]+)""")
+_PADDING = re.compile("={0,2}")
+# Hexadecimal digits of either case.
 _HEX_BLOCK = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 _MIN_ASSIGNED, _MIN_ACCESS = 6, 20
 # Texts without such a run of digits need no pattern search.
@@ -84,6 +91,55 @@ def is_private_key(data: bytes) -> bool:
     return rsa or curve or wrapped
 
 
+def key_size(data: bytes) -> int:
+    """Bytes that the private key at the start of ``data`` takes; more than ``data`` has if it goes on, 0 if it is none."""
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
+        for _ in range(3):
+            at += 4 + int.from_bytes(data[at: at + 4], "big")
+        # The public keys and one block of private ones.
+        count, at = int.from_bytes(data[at: at + 4], "big"), at + 4
+        for _ in range(min(count, 16) + 1):
+            at += 4 + int.from_bytes(data[at: at + 4], "big")
+        return at
+    wide = data[1] & 0x7F if data[1] & 0x80 else 0
+    size = int.from_bytes(data[2: 2 + wide], "big") if wide else data[1]
+    # All begin with a version number of one byte.
+    return 2 + wide + size if data[2 + wide: 4 + wide] == bytes([_INTEGER, 1]) else 0
+
+
+def encoded_key_end(text: str, start: int) -> int | None:
+    """Where the private key ends whose base64 digits begin at ``start``, or None if they hold none.
+
+    The key's own lengths say how many lines belong to it, whatever follows them.
+    """
+    digits, at, size, data = "", start, 1, b""
+    while len(data) < size:
+        lines, wanted = [], -(-4 * size // 3) - len(digits)
+        while wanted > 0 and (line := _KEY_LINE.match(text, at)):
+            lines.append(line[1])
+            wanted -= len(line[1])
+            at = line.end()
+        digits += "".join(lines)
+        data = _from_base64(digits[: len(digits) - (len(digits) % 4 == 1)])
+        size = key_size(data)
+        if wanted > 0:
+            break
+    if not is_private_key(data[:size]):
+        return None
+    return _PADDING.match(text, at - max(0, len(digits) - -(-4 * size // 3))).end()
+
+
+def encoded_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of each private key in base64."""
+    spans, after = [], 0
+    for m in _KEY_START.finditer(text):
+        if m.start() >= after and (end := encoded_key_end(text, m.start())):
+            spans.append((m.start(), end))
+            after = end
+    return spans
+
+
 def _from_base64(text: str) -> bytes:
     digits = re.sub(r"[\r\n=]", "", text)
     try:
@@ -115,7 +171,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     if "eyJ" in text:
         spans += [("token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[1])]
     if has["base64"]:
-        found = [m.span() for m in _BASE64.finditer(text) if is_private_key(_from_base64(m[0]))]
+        found = encoded_keys(text)
         found += [m.span() for m in _HEX_BLOCK.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
         spans += [("key", *span) for span in found]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -53,6 +53,25 @@ def test_secrets_confirmed_by_structure():
     assert found == [("assign", 2, 22), ("access", 24, 44), ("hex", 58, 82)]
 
 
+def test_keys_in_any_line_layout():
+    """The keys are made up for this test."""
+    rsa = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([i + 1]) * 21) for i in range(8)))
+    field = lambda content: len(content).to_bytes(4, "big") + content
+    openssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"s" * 137)
+    for key in (rsa, openssh):
+        padded = base64.b64encode(key).decode()
+        digits = padded.rstrip("=")
+        assert digits != padded
+        for ending in (digits, padded):
+            lines = [ending[i: i + 64] for i in range(0, len(ending), 64)]
+            for line_break in ("\n", "\r\n", "\n    ", "\n\t", r"\n", r"\r\n", r"\\n", '\\n"\n  "', "\\n' +\n  '"):
+                encoded = line_break.join(lines)
+                text = f"-----BEGIN KEY-----{line_break}{encoded}{line_break}Then{line_break}more words"
+                start = text.index(encoded)
+                assert secret_scan.secret_spans(text) == [("key", start, start + len(encoded))], (line_break, ending)
+                assert len(secret_scan.secret_spans(f"{encoded}{line_break}{encoded}")) == 2
+
+
 def test_secret_scan_covers_every_row(docs, texts, no_docs):
     assert Counter(r.doc_id for r in secret_scan.secrets(docs).collect()) == Counter(t[0] for t in texts)
     assert secret_scan.secrets(no_docs).count() == 0
