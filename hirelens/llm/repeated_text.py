@@ -123,9 +123,9 @@ def _part_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Cut the bytes of all windows of a text's shared anchors."""
     longest = WINDOW - ANCHOR_BYTES + 1
     for batch in batches:
-        columns = [batch.column(c) for c in ("doc_id", "text", "anchors", "common")]
-        for doc_id, text, anchors, common in zip(*columns):
-            doc_id, text = doc_id.as_py(), text.as_py()
+        columns = [batch.column(c) for c in ("doc_id", "text_key", "text", "anchors", "common")]
+        for doc_id, text_key, text, anchors, common in zip(*columns):
+            doc_id, text_key, text = doc_id.as_py(), text_key.as_py(), text.as_py()
             wanted = np.unique(anchors.values.to_numpy().view(np.uint64))
             common = common.values.to_numpy().view(np.uint64)
             for starts, ends, found in anchor_runs(text):
@@ -143,7 +143,8 @@ def _part_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if parts:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys, pa.int64()), pa.array(parts, pa.binary()), pa.array(np.full(len(parts), doc_id)),
-                         pa.array(places, pa.int64())], ["key", "part", "doc_id", "start"])
+                         pa.array(np.full(len(parts), text_key)), pa.array(places, pa.int64())],
+                        ["key", "part", "doc_id", "text_key", "start"])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -332,22 +333,27 @@ def without_repeats(docs: DataFrame, with_text: bool = True, common_anchor: int
     firsts = written(texts.select("ident", "text_key", digest.alias("digest")).groupBy("text_key", "digest").agg(
         F.min("ident").alias("first"), F.max("ident").alias("last")), "texts")
     chosen = firsts.join(per_text, "text_key").select(F.col("first").alias("ident"), "text_key", "anchors", "common")
-    cut = texts.join(chosen, ["ident", "text_key"]).select(F.col("ident").alias("doc_id"), "text", "anchors", "common")
+    cut = texts.join(chosen, ["ident", "text_key"]).select(
+        F.col("ident").alias("doc_id"), "text_key", "text", "anchors", "common")
     parts = written(cut.mapInArrow(
-        lambda batches: _gathered(_part_batches(batches), 50_000), "key long, part binary, doc_id long, start long"), "parts")
+        lambda batches: _gathered(_part_batches(batches), 50_000),
+        "key long, part binary, doc_id long, text_key long, start long"), "parts")
     discard(shared)
     digest_of_part = F.xxhash64("part").alias("digest")
     distinct = written(parts.groupBy("key", "part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "distinct")
     copies = written(distinct.select("*", digest_of_part).repartition("key").sortWithinPartitions("key").mapInArrow(
         partial(_copy_batches, parts_at_once=parts_at_once), "key long, digest long, `from` long, `to` long, owner long"), "copies")
     discard(distinct)
-    spans = parts.select("key", digest_of_part, "doc_id", "start").join(copies, ["key", "digest"]).where("doc_id > owner").select(
-        F.col("doc_id").alias("ident"), F.struct((F.col("start") + F.col("from")).alias("from"),
-                                                 (F.col("start") + F.col("to")).alias("to")).alias("span"))
-    spans = written(spans.groupBy("ident").agg(F.collect_set("span").alias("spans")), "spans")
+    spans = parts.select("key", digest_of_part, "doc_id", "text_key", "start").join(
+        copies, ["key", "digest"]).where("doc_id > owner").select(
+        F.col("doc_id").alias("ident"), "text_key", F.struct((F.col("start") + F.col("from")).alias("from"),
+                                                             (F.col("start") + F.col("to")).alias("to")).alias("span"))
+    # Different texts can share an id or have none.
+    spans = written(spans.groupBy("ident", "text_key").agg(F.collect_set("span").alias("spans")), "spans")
     discard(parts, copies)
     repeated = firsts.where("last > first").select("text_key", "digest", "first")
-    marked = texts.withColumn("digest", digest).join(repeated, ["text_key", "digest"], "left").join(spans, "ident", "left")
+    marked = texts.withColumn("digest", digest).join(repeated, ["text_key", "digest"], "left").join(
+        spans, ["ident", "text_key"], "left")
     copied = F.coalesce((F.col("ident") > F.col("first")) & (F.octet_length("text") >= WINDOW), F.lit(False))
     return marked.select("doc_id", "text", copied.alias("copied"), "spans").mapInArrow(
         partial(_remove_batches, with_text=with_text),

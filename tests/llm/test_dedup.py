@@ -13,6 +13,8 @@ import xxhash
 
 from hirelens.llm import exact_dedup, repeated_text, simhash_dedup
 
+from .conftest import prose
+
 
 def norm(text):
     return re.sub(r"[\x20\x09-\x0D]+", " ", text or "")
@@ -120,6 +122,16 @@ def test_repeated_passages_go(docs, texts, no_docs, options):
     assert repeated_text.without_repeats(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
+    passage = prose(900, 30)
+    texts = [(1, prose(1, 40) + passage)]
+    for doc_id in (None, 7):
+        texts += [(doc_id, prose(2 + (doc_id or 0), 80)), (doc_id, prose(3 + (doc_id or 0), 20) + passage + prose(4, 9))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = repeated_text.without_repeats(docs).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows) == slow_removal(texts)
+
+
 def test_maximal_repeats_with_all_occurrences():
     """Every string of 50 bytes or more that no common byte extends, and how often it occurs."""
     rng = random.Random(5)
