@@ -20,7 +20,8 @@ from hirelens.llm.common import documents
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Standard notices of common licences, by label.
+# Standard notices of common licences, by label. Disclaimers often stand alone, so they are notices of their own; the
+# first word of their name is the label.
 NOTICES = {
     "apache": """
         Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -35,6 +36,16 @@ NOTICES = {
         this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
         above copyright notice, this list of conditions and the following disclaimer in the documentation and/or
         other materials provided with the distribution.""",
+    "bsd disclaimer": """
+        Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY
+        THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+        LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN
+        NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+        EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+        SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+        LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+        WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
     "cc-by": """
         This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of
         this license, visit http://creativecommons.org/licenses/by/4.0/ or send a letter to Creative Commons,
@@ -52,6 +63,12 @@ NOTICES = {
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software.""",
+    "mit disclaimer": """
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+        TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+        THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE.""",
 }
 # Shorter runs of words are ordinary language.
 MIN_RUN = 5
@@ -138,22 +155,31 @@ class NoticeAutomaton:
         return found
 
 
-def covered(automaton: NoticeAutomaton, words: list[bytes]) -> dict[str, float]:
-    """The largest share of each notice that a chain of runs covers, gaps left out."""
-    chains: dict[str, list[tuple[int, int, int]]] = {}
+def notice_spans(automaton: NoticeAutomaton, words: list[bytes]) -> list[tuple[str, int, int, float]]:
+    """(notice, first word, end, share) of the chain of runs that covers most of each notice, gaps left out of the share."""
+    chains: dict[str, list[tuple[int, int, int, int]]] = {}
     for end, size, state in automaton.runs(words, MIN_RUN):
         for label, place in set(automaton.ends[state]):
             earlier = chains.setdefault(label, [])
-            best = size
+            best, start = size, end - size
             # Only runs that end within the gap before this one can precede it.
-            for text_end, notice_end, total in reversed(earlier):
+            for text_end, notice_end, total, first in reversed(earlier):
                 if text_end < end - size - MAX_GAP:
                     break
                 overlap = max(0, text_end - (end - size), notice_end - (place - size))
-                if notice_end < place and text_end < end and overlap < size:
-                    best = max(best, total + size - overlap)
-            earlier.append((end, place, best))
-    return {label: min(1.0, max(c[2] for c in chain) / automaton.sizes[label]) for label, chain in chains.items()}
+                if notice_end < place and text_end < end and overlap < size and total + size - overlap > best:
+                    best, start = total + size - overlap, first
+            earlier.append((end, place, best, start))
+    spans = []
+    for label, chain in chains.items():
+        end, _, best, start = max(chain, key=lambda c: c[2])
+        spans.append((label, start, end, min(1.0, best / automaton.sizes[label])))
+    return spans
+
+
+def covered(automaton: NoticeAutomaton, words: list[bytes]) -> dict[str, float]:
+    """The largest share of each notice that a chain of runs covers."""
+    return {label: share for label, _, _, share in notice_spans(automaton, words)}
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
@@ -178,7 +204,8 @@ def notice_automaton() -> NoticeAutomaton:
 
 _RESULT = pa.schema([
     ("doc_id", pa.int64()), ("n_words", pa.int64()), ("places", pa.list_(pa.int64())), ("phrase_labels", pa.list_(pa.string())),
-    ("notice_labels", pa.list_(pa.string())), ("score", pa.float64())])
+    ("notice_labels", pa.list_(pa.string())), ("score", pa.float64()),
+    ("notices", pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())])))])
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,18 +214,25 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             words = words_of(text.as_py() or "")
-            places, shares = phrase_places(words), covered(automaton, words)
+            places = phrase_places(words)
+            notices = [dict(zip(("label", "start", "end", "share"), (name.split()[0], *span)))
+                       for name, *span in notice_spans(automaton, words)]
             rows.append((doc_id, len(words), [at for at, _ in places], [label for _, label in places],
-                         [label for label, share in shares.items() if share >= MIN_COVERED], max(shares.values(), default=0.0)))
+                         [n["label"] for n in notices if n["share"] >= MIN_COVERED],
+                         max((n["share"] for n in notices), default=0.0), notices))
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RESULT)], schema=_RESULT) \
             if rows else pa.RecordBatch.from_pylist([], _RESULT)
 
 
 def licenses(docs: DataFrame) -> DataFrame:
-    """Words, phrase places, labels and the best-covered notice's share for every row; null texts have no words."""
+    """Words, phrase places, labels and the best-covered notice's share for every row; null texts have no words.
+
+    ``notices`` tells where each notice stands, in words, and how much of it.
+    """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         _scan_batches, "doc_id long, n_words long, places array<long>, phrase_labels array<string>, "
-                       "notice_labels array<string>, score double")
+                       "notice_labels array<string>, score double, "
+                       "notices array<struct<label:string,start:long,end:long,share:double>>")
 
 
 def license_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

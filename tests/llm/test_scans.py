@@ -94,6 +94,16 @@ def test_licences(docs, texts, no_docs):
     assert license_scan.licenses(no_docs).count() == 0
 
 
+def test_notices_have_places_and_disclaimers_count(spark):
+    for label in ("mit", "bsd"):
+        notice = license_scan.NOTICES[f"{label} disclaimer"]
+        docs = spark.createDataFrame([(1, f"three words before {notice} two after")], "doc_id long, text string")
+        row = license_scan.licenses(docs).first()
+        best = max(row.notices, key=lambda n: n.share)
+        assert row.notice_labels == [label]
+        assert tuple(best) == (label, 3, 3 + len(license_scan.words_of(notice)), 1.0)
+
+
 def test_matching_statistics():
     """Each run found is the longest one that ends there, by trying all."""
     notices = {"a": "x y z x y w", "b": "y z y z x"}
