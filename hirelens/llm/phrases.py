@@ -104,7 +104,8 @@ def _index_rows(shard: int, texts: dict[str, list[pa.Array]], depth: int) -> Ite
         rows = range(at, min(at + ROW_PLACES, len(words)))
         listed = [{"lang": words[i][0], "word": words[i][1], "start": int(starts[i + 1]), "n": int(counts[i + 1])}
                   for i in rows]
-        places = (pa.array([order[at: at + ROW_PLACES].tobytes()], pa.binary()) for order in (before, after))
+        # Words repeat in these orders, so they take a fraction of their length.
+        places = (pa.array([pa.compress(order[at: at + ROW_PLACES], "zstd", asbytes=True)], pa.binary()) for order in (before, after))
         yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([part]), pa.array([listed], kind), *places],
                                          ["shard", "part", "words", "before", "after"])
 
@@ -176,7 +177,9 @@ def _grow_shard(index: pa.Table, phrases: pa.Table) -> pa.Table:
     if not index.num_rows or not phrases.num_rows:
         return pa.table({name: pa.array([], pa.int64()) for name in names})
     index = index.sort_by("part")
-    before, after = (np.frombuffer(b"".join(index.column(c).to_pylist()), np.int32) for c in ("before", "after"))
+    before, after = (np.frombuffer(b"".join(
+        pa.CompressedInputStream(pa.BufferReader(part.as_buffer()), "zstd").read() for part in index.column(c)), np.int32)
+        for c in ("before", "after"))
     ids, starts, mirrored, sizes = (phrases.column(c).to_numpy() for c in ("id", "start", "mirrored", "n"))
     start, mirror, size, prefix, suffix = grow(before, after, starts, mirrored, sizes)
     shard = np.full(len(start), index.column("shard")[0].as_py())
@@ -221,11 +224,13 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
         "shard", "id", "start", F.col("start").alias("mirrored"), "n")
     level, levels = level.drop("word"), []
     for length in range(2, max_words + 1):
+        grown = index.drop("words").groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(_grow_shard, _GROWN)
+        # A phrase has one row per shard, which its total joins here, so that rare ones are never stored.
+        total = F.sum("n").over(Window.partitionBy("prefix", "suffix"))
         with _rows_read_singly(docs.sparkSession):
-            grown = written(index.drop("words").groupBy("shard").cogroup(
-                found.groupBy("shard")).applyInArrow(_grow_shard, _GROWN), "grown")
-        totals = written(grown.groupBy("prefix", "suffix").agg(F.sum("n").alias("a")).where(
-            F.col("a") >= min_count).withColumn("id", F.monotonically_increasing_id()), "totals")
+            grown = written(grown.withColumn("a", total).where(F.col("a") >= min_count), "grown")
+        totals = written(grown.select("prefix", "suffix", "a").distinct().withColumn(
+            "id", F.monotonically_increasing_id()), "totals")
         head = level.select(F.col("id").alias("prefix"), "lang", F.col("phrase").alias("front"),
                             F.col("a").alias("head"), "heads")
         tail = level.select(F.col("id").alias("suffix"), "last", F.col("a").alias("tail"), "tails")
@@ -235,7 +240,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
             F.when(F.col("a") == F.col("head"), F.col("prefix")).alias("same_front"),
             F.when(F.col("a") == F.col("tail"), F.col("suffix")).alias("same_back")), "phrases")
         levels.append(_marked(level, longer, length - 1))
-        found = grown.join(totals, ["prefix", "suffix"]).select("shard", "id", "start", "mirrored", "n")
+        found = grown.drop("a").join(totals, ["prefix", "suffix"]).select("shard", "id", "start", "mirrored", "n")
         level = longer
     levels.append(_marked(level, None, max_words))
     phrases = levels[0]
