@@ -31,10 +31,12 @@ MIN_COUNT = 100
 TOP = 2000
 UNKNOWN_LANG = "und"
 # Words and marks that one index covers, and bytes of text that are split at once.
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 22
 SLICE_BYTES = 1 << 22
 # An index is kept in rows of so many places or words.
 ROW_PLACES = 1 << 17
+# A place among all shards is a number: the task, its shard and the place there.
+SHARDS_BITS, PLACES_BITS = 12, 30
 # Parts in which each language's phrases are ranked before they meet.
 RANKING_PARTS = 64
 
@@ -62,17 +64,21 @@ def tokens(text: bytes) -> Iterator[list[bytes]]:
 
 def sorted_places(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Places of ``symbols``, read in a circle, ordered by the ``depth`` symbols that start there."""
-    rank, known = symbols.astype(np.int64), 1
+    # As many symbols as fit make up the first key; sorted keys then double their reach.
+    base, key, known = int(symbols.max()) + 1, symbols.astype(np.int64), 1
+    while known < depth and base ** (known + 1) < 1 << 62:
+        key = key * base + np.roll(symbols, -known)
+        known += 1
     while True:
-        step = min(known, depth - known)
-        key = rank * (int(rank.max()) + 1) + np.roll(rank, -step) if step else rank
         order = np.argsort(key)
-        known += step
         if known >= depth:
             return order
         ordered = key[order]
         rank = np.empty(len(key), np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        step = min(known, depth - known)
+        key = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
+        known += step
 
 
 def transform(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -111,7 +117,7 @@ def _index_rows(shard: int, texts: dict[str, list[pa.Array]], depth: int) -> Ite
 
 
 def _index_batches(batches: Iterator[pa.RecordBatch], depth: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    shard = TaskContext.get().partitionId() << 32
+    shard = TaskContext.get().partitionId() << SHARDS_BITS
     texts, size = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -226,11 +232,13 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
     for length in range(2, max_words + 1):
         grown = index.drop("words").groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(_grow_shard, _GROWN)
         # A phrase has one row per shard, which its total joins here, so that rare ones are never stored.
-        total = F.sum("n").over(Window.partitionBy("prefix", "suffix"))
+        # Its first place of all names it.
+        everywhere = Window.partitionBy("prefix", "suffix")
+        place = F.shiftleft("shard", PLACES_BITS) + F.col("start")
         with _rows_read_singly(docs.sparkSession):
-            grown = written(grown.withColumn("a", total).where(F.col("a") >= min_count), "grown")
-        totals = written(grown.select("prefix", "suffix", "a").distinct().withColumn(
-            "id", F.monotonically_increasing_id()), "totals")
+            grown = written(grown.withColumns({
+                "a": F.sum("n").over(everywhere), "id": F.min(place).over(everywhere)}).where(F.col("a") >= min_count), "grown")
+        totals = grown.select("id", "prefix", "suffix", "a").distinct()
         head = level.select(F.col("id").alias("prefix"), "lang", F.col("phrase").alias("front"),
                             F.col("a").alias("head"), "heads")
         tail = level.select(F.col("id").alias("suffix"), "last", F.col("a").alias("tail"), "tails")
@@ -240,7 +248,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
             F.when(F.col("a") == F.col("head"), F.col("prefix")).alias("same_front"),
             F.when(F.col("a") == F.col("tail"), F.col("suffix")).alias("same_back")), "phrases")
         levels.append(_marked(level, longer, length - 1))
-        found = grown.drop("a").join(totals, ["prefix", "suffix"]).select("shard", "id", "start", "mirrored", "n")
+        found = grown.select(F.col("shard").alias("in_shard"), "id", "start", "mirrored", "n").withColumnRenamed("in_shard", "shard")
         level = longer
     levels.append(_marked(level, None, max_words))
     phrases = levels[0]
