@@ -86,6 +86,16 @@ def transform(symbols: np.ndarray, depth: int) -> np.ndarray:
     return symbols[sorted_places(symbols, depth) - 1]
 
 
+def _stored(symbols: np.ndarray) -> bytes:
+    """The first bytes of all symbols, then the second ones and so on, compressed."""
+    return pa.compress(np.ascontiguousarray(symbols.view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def _restored(stored: pa.Scalar) -> np.ndarray:
+    planes = pa.CompressedInputStream(pa.BufferReader(stored.as_buffer()), "zstd").read()
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _index_rows(shard: int, texts: dict[str, list[pa.Array]], depth: int) -> Iterator[pa.RecordBatch]:
     words, parts, known = [], [np.zeros(1, np.int32)], 1
     for lang, arrays in texts.items():
@@ -103,6 +113,11 @@ def _index_rows(shard: int, texts: dict[str, list[pa.Array]], depth: int) -> Ite
         known += len(found)
     symbols = np.concatenate(parts)
     counts = np.bincount(symbols, minlength=known)
+    # Small numbers for common words take less room.
+    common = np.concatenate([[0], 1 + np.argsort(-counts[1:], kind="stable")])
+    numbers = np.empty(known, np.int32)
+    numbers[common] = np.arange(known)
+    symbols, counts, words = numbers[symbols], counts[common], [words[i - 1] for i in common[1:].tolist()]
     starts = np.cumsum(counts) - counts
     before, after = transform(symbols, depth), transform(symbols[::-1], depth)
     kind = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.binary()), ("start", pa.int64()), ("n", pa.int64())]))
@@ -110,8 +125,7 @@ def _index_rows(shard: int, texts: dict[str, list[pa.Array]], depth: int) -> Ite
         rows = range(at, min(at + ROW_PLACES, len(words)))
         listed = [{"lang": words[i][0], "word": words[i][1], "start": int(starts[i + 1]), "n": int(counts[i + 1])}
                   for i in rows]
-        # Words repeat in these orders, so they take a fraction of their length.
-        places = (pa.array([pa.compress(order[at: at + ROW_PLACES], "zstd", asbytes=True)], pa.binary()) for order in (before, after))
+        places = (pa.array([_stored(order[at: at + ROW_PLACES])], pa.binary()) for order in (before, after))
         yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([part]), pa.array([listed], kind), *places],
                                          ["shard", "part", "words", "before", "after"])
 
@@ -183,9 +197,7 @@ def _grow_shard(index: pa.Table, phrases: pa.Table) -> pa.Table:
     if not index.num_rows or not phrases.num_rows:
         return pa.table({name: pa.array([], pa.int64()) for name in names})
     index = index.sort_by("part")
-    before, after = (np.frombuffer(b"".join(
-        pa.CompressedInputStream(pa.BufferReader(part.as_buffer()), "zstd").read() for part in index.column(c)), np.int32)
-        for c in ("before", "after"))
+    before, after = (np.concatenate([_restored(part) for part in index.column(c)]) for c in ("before", "after"))
     ids, starts, mirrored, sizes = (phrases.column(c).to_numpy() for c in ("id", "start", "mirrored", "n"))
     start, mirror, size, prefix, suffix = grow(before, after, starts, mirrored, sizes)
     shard = np.full(len(start), index.column("shard")[0].as_py())
@@ -217,28 +229,30 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     index = written(texts.mapInArrow(
         partial(_index_batches, depth=max_words, shard_tokens=shard_tokens), _INDEX), "phrase_index")
-    # Spark tells the two sides of a cogroup apart by their columns.
-    words = index.select(F.col("shard").alias("in_shard"), F.inline("words")).withColumnRenamed("in_shard", "shard")
-    counts = written(words.groupBy("lang", "word").agg(F.sum("n").alias("a")), "words")
-    per_lang = counts.groupBy("lang").agg(F.sum("a").alias("n"))
-
-    none = F.array().cast("array<bigint>")
-    level = written(counts.where(F.col("a") >= min_count).select(
-        F.monotonically_increasing_id().alias("id"), "lang", F.col("word").cast("string").alias("phrase"),
-        F.col("word").cast("string").alias("last"), "a", none.alias("heads"), none.alias("tails"), "word"), "phrases")
-    found = words.join(level.select("lang", "word", "id"), ["lang", "word"]).select(
-        "shard", "id", "start", F.col("start").alias("mirrored"), "n")
-    level, levels = level.drop("word"), []
+    words = index.select("shard", F.inline("words"))
+    # A word or phrase has one row per shard, which its total joins here, so that
+    # rare ones are never stored. Its first place of all names it.
+    place = F.shiftleft("shard", PLACES_BITS) + F.col("start")
+
+    def frequent(rows: DataFrame, *by: str) -> DataFrame:
+        everywhere = Window.partitionBy(*by)
+        return rows.withColumns({"a": F.sum("n").over(everywhere), "id": F.min(place).over(everywhere)}).where(
+            F.col("a") >= min_count)
+
+    with _rows_read_singly(docs.sparkSession):
+        per_lang = written(words.groupBy("lang").agg(F.sum("n").alias("n")), "words")
+        found = written(frequent(words, "lang", "word").withColumn("mirrored", F.col("start")), "frequent_words")
+    none, word = F.array().cast("array<bigint>"), F.col("word").cast("string")
+    level = found.select("id", "lang", word.alias("phrase"), word.alias("last"), "a", none.alias("heads"),
+                         none.alias("tails")).distinct()
+    levels = []
     for length in range(2, max_words + 1):
-        grown = index.drop("words").groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(_grow_shard, _GROWN)
-        # A phrase has one row per shard, which its total joins here, so that rare ones are never stored.
-        # Its first place of all names it.
-        everywhere = Window.partitionBy("prefix", "suffix")
-        place = F.shiftleft("shard", PLACES_BITS) + F.col("start")
+        # Spark tells the two sides of a cogroup apart by their columns.
+        known = found.select(F.col("shard").alias("in_shard"), "id", "start", "mirrored", "n")
+        grown = index.drop("words").groupBy("shard").cogroup(known.groupBy("in_shard")).applyInArrow(_grow_shard, _GROWN)
         with _rows_read_singly(docs.sparkSession):
-            grown = written(grown.withColumns({
-                "a": F.sum("n").over(everywhere), "id": F.min(place).over(everywhere)}).where(F.col("a") >= min_count), "grown")
-        totals = grown.select("id", "prefix", "suffix", "a").distinct()
+            found = written(frequent(grown, "prefix", "suffix"), "grown")
+        totals = found.select("id", "prefix", "suffix", "a").distinct()
         head = level.select(F.col("id").alias("prefix"), "lang", F.col("phrase").alias("front"),
                             F.col("a").alias("head"), "heads")
         tail = level.select(F.col("id").alias("suffix"), "last", F.col("a").alias("tail"), "tails")
@@ -248,7 +262,6 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
             F.when(F.col("a") == F.col("head"), F.col("prefix")).alias("same_front"),
             F.when(F.col("a") == F.col("tail"), F.col("suffix")).alias("same_back")), "phrases")
         levels.append(_marked(level, longer, length - 1))
-        found = grown.select(F.col("shard").alias("in_shard"), "id", "start", "mirrored", "n").withColumnRenamed("in_shard", "shard")
         level = longer
     levels.append(_marked(level, None, max_words))
     phrases = levels[0]
