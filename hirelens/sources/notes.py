@@ -153,7 +153,7 @@ def notes_scan(notes: DataFrame, keep_path: bool = False) -> DataFrame:
     return fields.select(*extra, note_name(F.col("note_path")).alias("filename"), *NOTE_KEYS)
 
 
-def _vault(folder: str) -> str:
+def absolute_folder(folder: str) -> str:
     """``folder`` as an absolute path or URI."""
     return (folder if ":/" in folder else os.path.abspath(folder)).rstrip("/")
 
@@ -177,7 +177,7 @@ def read_notes_folder(spark: SparkSession, folder: str) -> DataFrame:
     those whose names start with ``_`` or ``.``, which Spark's own readers
     skip. The driver lists names only; executors read the files.
     """
-    root = _vault(folder)
+    root = absolute_folder(folder)
     store, base = fs.FileSystem.from_uri(root)
     found = store.get_file_info(fs.FileSelector(base, recursive=True))
     paths = [(f.path[len(base):].lstrip("/"),) for f in found if f.type == fs.FileType.File]
@@ -207,7 +207,7 @@ def write_notes_folder(notes: DataFrame, folder: str) -> None:
     Executors write the files; a task that runs again writes the same ones.
     """
     notes.select("note_path", "content").mapInArrow(
-        partial(_write_files, root=_vault(folder)), "note_path string").write.format("noop").mode("overwrite").save()
+        partial(_write_files, root=absolute_folder(folder)), "note_path string").write.format("noop").mode("overwrite").save()
 
 
 __all__ = ["notes_scan", "note_fields", "sections", "write_notes_folder", "kept_notes", "read_notes_folder", "front_matter", "key_value",
