@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.cleaning import cleaned_columns, normalize_applications
 from hirelens.operators import (
-    activity, approx, companies, durations, history, models, notes_audit, notes_body, profiling, quality, repair,
-    sampling, status,
+    activity, approx, companies, durations, history, models, notes_audit, notes_body, pace, paths, profiling, quality,
+    repair, sampling, status,
 )
 from hirelens.plans import report
 from hirelens.session import work_dir
@@ -51,6 +51,7 @@ interview_rate_by_company_job = _apps_job(status.interview_rate_by_company)
 top_companies_job = _apps_job(status.top_companies)
 company_funnel_conversion_job = _apps_job(status.company_funnel_conversion)
 
+pace_changes_job = _apps_job(pace.pace_changes)
 rejection_duration_job = _apps_job(durations.rejection_duration)
 rejection_duration_stats_job = _apps_job(durations.rejection_duration_stats)
 rejection_histogram_job = _apps_job(durations.rejection_histogram)
@@ -105,6 +106,11 @@ def status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.status_transitions(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir))
 
 
+def offer_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common ways through the stages and how often they lead to an offer."""
+    return paths.offer_paths(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir))
+
+
 def stage_reach_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notes that ever reached each lifecycle stage."""
     return history.stage_reach_funnel(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir))
