@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from hirelens.functions.cleaning import RAW_SCHEMA, normalize_applications
 from hirelens.operators.notes_audit import note_front_matter_audit, note_tag_counts
 from hirelens.sources.csv_snapshot import csv_export, csv_scan
 from hirelens.sources.notes import notes_scan, read_notes_folder
-from tests.fixtures import NOTE_ACME
+from hirelens.streaming.ingest import snapshot_stream_ingest
+from tests.fixtures import EDGE_CASE_CSV, NOTE_ACME
 
 # Values made up for the tests: quotes, commas, line breaks, backslashes,
 # tabs, no-break spaces and padding that must all survive a round trip.
@@ -119,3 +122,16 @@ def test_csv_files_of_one_folder_bind_by_their_own_headers(spark, tmp_path):
     (tmp_path / "short.csv").write_text("filename,role\na,b\n")
     with pytest.raises(ValueError, match="lacks columns"):
         csv_scan(spark, str(tmp_path))
+
+
+def test_csv_file_names_are_no_patterns(spark, tmp_path):
+    header, row = EDGE_CASE_CSV.splitlines()[:2]
+    names = ["export [2024].csv", "a{b,c}.csv", "50% *?.csv", "back\\slash.csv", "plain.csv"]
+    os.mkdir(tmp_path / "land")
+    for i, name in enumerate(names):
+        (tmp_path / "land" / name).write_text(f"{header}\n{row.replace('a01', f'n{i}')}\n")
+    (tmp_path / "land" / "_SUCCESS").write_text("")
+    expected = {f"n{i}" for i in range(len(names))}
+    assert {r.filename for r in csv_scan(spark, str(tmp_path / "land")).collect()} == expected
+    found = snapshot_stream_ingest(spark, str(tmp_path / "land"), str(tmp_path / "ck"), str(tmp_path / "table"))
+    assert {r.filename for r in found.collect()} == expected
