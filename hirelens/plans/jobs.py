@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.cleaning import cleaned_columns, normalize_applications
 from hirelens.operators import (
-    activity, approx, companies, durations, history, models, notes_audit, notes_body, pace, paths, profiling, quality,
+    activity, approx, companies, cube, durations, history, models, notes_audit, notes_body, pace, paths, profiling, quality,
     repair, sampling, status,
 )
 from hirelens.plans import report
@@ -111,6 +111,13 @@ def offer_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paths.offer_paths(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir))
 
 
+def campaign_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the summary of the snapshot, then answer every slice from it."""
+    path = work_dir(spark, "campaign_cube", fresh=True)
+    cube.add_to_summary(cleaned_snapshot(spark, tables_dir), path)
+    return cube.campaign_cube(spark, path)
+
+
 def stage_reach_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notes that ever reached each lifecycle stage."""
     return history.stage_reach_funnel(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir))
