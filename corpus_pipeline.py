@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept and returns those
 that stay, with the same columns; the last returns the pieces of documents that
 fill the sequences. Between stages the documents are written as Parquet, so a
-run can go on from any stage.
+lost executor never sends a run back beyond the stage it is in.
 """
 
 from __future__ import annotations
