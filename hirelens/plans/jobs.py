@@ -17,7 +17,7 @@ from hirelens.operators import (
     activity, approx, companies, cube, durations, history, models, notes_audit, notes_body, pace, paths, profiling, quality,
     repair, sampling, status,
 )
-from hirelens.plans import report
+from hirelens.plans import ingest, report
 from hirelens.session import work_dir
 from hirelens.sources import csv_snapshot, notes
 from hirelens.sources.tables import read_notes_table, read_prior_exports, read_snapshot
@@ -118,6 +118,11 @@ def campaign_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.campaign_cube(spark, path)
 
 
+def history_column_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules between the export history's columns; the rows that break them are written beside."""
+    return ingest.check_columns(read_prior_exports(spark, tables_dir), work_dir(spark, "history_column_rules", fresh=True))
+
+
 def stage_reach_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notes that ever reached each lifecycle stage."""
     return history.stage_reach_funnel(read_prior_exports(spark, tables_dir), read_snapshot(spark, tables_dir))
