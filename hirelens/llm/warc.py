@@ -198,7 +198,9 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     digest = F.when(F.octet_length("html") >= MIN_REVISIT_BYTES, F.sha2("html", 256))
     stored = rows.select("page_id", digest.alias("digest")).where("digest is not null").groupBy("digest").agg(
         F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", "stored")
-    rows = rows.withColumn("digest", digest).join(stored, "digest", "left").select(
+    # Pages without a digest match nothing; keys of their own spread them over the tasks.
+    alone = F.concat(F.lit("alone "), F.xxhash64("page_id", "url", "html").cast("string"))
+    rows = rows.withColumn("digest", F.coalesce(digest, alone)).join(stored, "digest", "left").select(
         "page_id", "url", "html", F.when(F.col("page_id") != F.col("stored"), F.col("stored")).alias("refers_to"))
     return written(rows.mapInArrow(partial(_write_batches, folder=folder, archive_bytes=archive_bytes), "path string"),
                    "archives")
