@@ -206,22 +206,34 @@ def notes_to_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_snapshot.csv_export(raw, work_dir(spark, "notes_to_csv_export", fresh=True))
 
 
-def status_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of every note, written as tables and read back.
+def stored_history(prior_exports: DataFrame, snapshots: list[DataFrame]) -> tuple[str, DataFrame]:
+    """Write the type-2 history of all exports, then bring it up to date with each later snapshot in turn.
 
-    The latest snapshot changes open periods only, so periods closed before it
-    stay in the files that hold them.
+    Snapshots have ``exported_at`` and the nine raw columns. Returns the table's
+    folder and the table. Periods are stored by ``valid_to``. A snapshot closes
+    periods at one time and leaves others open, so one write replaces the open
+    periods and adds the closed ones; those closed before it are not touched.
     """
-    earlier = history.scd2_from_versions(history.chosen_versions(history.all_versions(
-        read_prior_exports(spark, tables_dir))))
-    earlier_path = work_dir(spark, "status_history_scd2/earlier", fresh=True)
-    earlier.write.partitionBy("is_current").parquet(earlier_path)
-    stored = spark.read.schema(earlier.schema).parquet(earlier_path).select(*earlier.columns)
+    spark = prior_exports.sparkSession
+    path = work_dir(spark, "status_history_scd2", fresh=True)
+    periods = history.scd2_from_versions(history.chosen_versions(history.all_versions(prior_exports)))
+
+    def write(changed: DataFrame) -> DataFrame:
+        changed.hint("rebalance", "valid_to").write.partitionBy("valid_to").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").parquet(path)
+        return spark.read.schema(periods.schema).parquet(path).select(*periods.columns)
+
+    stored = write(periods)
+    for snapshot in snapshots:
+        stored = write(history.scd2_open_after(stored.where("valid_to IS NULL"), history.chosen_versions(snapshot)))
+    return path, stored
+
+
+def status_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of every note, stored as one table that the latest snapshot brings up to date."""
     snapshot = read_snapshot(spark, tables_dir).select(
         history.utc_timestamp(history.DEFAULT_SNAPSHOT_TIME).alias("exported_at"), *history.RAW_COLUMNS)
-    latest_path = work_dir(spark, "status_history_scd2/latest", fresh=True)
-    history.scd2_open_after(stored.where("is_current"), history.chosen_versions(snapshot)).write.parquet(latest_path)
-    return stored.where("NOT is_current").unionByName(spark.read.parquet(latest_path))
+    return stored_history(read_prior_exports(spark, tables_dir), [snapshot])[1]
 
 
 def snapshot_change_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
