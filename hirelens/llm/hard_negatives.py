@@ -55,8 +55,9 @@ def scaled_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 
 
 def _packed(table: pa.Table) -> bytes:
+    """The table as compressed bytes; scaled components are small numbers, so little of their 64 bits is left."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as stream:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -194,13 +195,21 @@ def _pack_anchors(batches: Iterator[pa.RecordBatch], shards: int, size: int) ->
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch], count: int, leaf_rows: int) -> Iterator[pa.RecordBatch]:
-    """Rows of the same label for anchors alone, of other labels for anchors with positives."""
+    """Rows of the same label for anchors alone, of other labels for anchors with positives.
+
+    A shard's rows come first, then the blocks of anchors that search them.
+    """
     known, tree = None, None
     for batch in batches:
-        for shard, rows, block in zip(batch.column("shard").to_pylist(), batch.column("payload"), batch.column("anchors")):
-            if shard != known:
-                known, tree = shard, Tree(pa.ipc.open_stream(rows.as_buffer()).read_all(), leaf_rows)
-            anchors = pa.ipc.open_stream(block.as_buffer()).read_all()
+        for shard, is_block, payload in zip(batch.column("shard").to_pylist(), batch.column("is_block").to_pylist(),
+                                            batch.column("payload")):
+            if is_block and shard != known:
+                # No row was dealt to this shard.
+                continue
+            anchors = pa.ipc.open_stream(payload.as_buffer()).read_all()
+            if not is_block:
+                known, tree = shard, Tree(anchors, leaf_rows)
+                continue
             ids, labels = anchors.column("vec_id").to_numpy(), anchors.column("label").to_numpy()
             of, asked = np.arange(len(anchors)), None
             low, high = np.full(len(anchors), -_NO_LIMIT), np.full(len(anchors), _NO_LIMIT)
@@ -219,10 +228,16 @@ def _search_batches(batches: Iterator[pa.RecordBatch], count: int, leaf_rows: in
 
 
 def _searched(shards: DataFrame, last: int, anchors: DataFrame, count: int, block_anchors: int, leaf_rows: int) -> DataFrame:
-    """The best rows of every shard for every anchor."""
+    """The best rows of every shard for every anchor.
+
+    Each shard meets the blocks of anchors in its own task. A join would do the
+    same, but Spark may broadcast one side of it, and all blocks for all shards
+    are far more than the driver can hold.
+    """
     blocks = anchors.mapInArrow(partial(_pack_anchors, shards=last, size=block_anchors), _PAYLOAD)
-    blocks = blocks.select(F.explode(F.sequence(F.lit(0).cast("long"), "shard")).alias("shard"), F.col("payload").alias("anchors"))
-    return shards.join(blocks, "shard").mapInArrow(
+    blocks = blocks.select(F.explode(F.sequence(F.lit(0).cast("long"), "shard")).alias("shard"), F.lit(True).alias("is_block"), "payload")
+    met = shards.select("shard", F.lit(False).alias("is_block"), "payload").union(blocks)
+    return met.repartition(2 * (last + 1), "shard").sortWithinPartitions("shard", "is_block").mapInArrow(
         partial(_search_batches, count=count, leaf_rows=leaf_rows), _FOUND)
 
 

@@ -60,6 +60,12 @@ def test_products_beyond_floating_point_are_exact(spark, rows):
     assert {tuple(r) for r in found.collect()} == by_hand(large)
 
 
+def test_blocks_of_anchors_are_never_broadcast(spark, rows):
+    """Every shard needs every block, together far more than the driver can hold."""
+    plan = hard_negatives(spark.createDataFrame(rows, SCHEMA), is_anchor, shard_rows=90)._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "Join" not in plan
+
+
 def test_no_vectors_no_negatives(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), is_anchor).count() == 0
 
