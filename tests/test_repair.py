@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tarfile
+from pathlib import Path
 
 import pytest
 
 from hirelens.functions.cleaning import CLEAN_COLUMNS, RAW_COLUMNS, cleaned_columns, normalize_applications
 from hirelens.operators import activity, history, repair, status
-from hirelens.plans import ingest, report
+from hirelens.plans import ingest, jobs, report
 from hirelens.sources.csv_snapshot import write_snapshot_csv
 from hirelens.sources.notes import notes_scan, write_notes_folder
 from hirelens.sources.tables import read_notes_table, read_prior_exports, read_snapshot
@@ -76,6 +78,17 @@ def test_restored_notes_read_back(spark, tables, tmp_path):
     assert {tuple(r[2:]) for r in read} == {tuple(r[2:]) for r in restored.values()}
 
 
+def test_restored_notes_share_archives(spark, small_tables, tmp_path, monkeypatch):
+    folders = []
+    monkeypatch.setattr(jobs, "work_dir", lambda spark, name, fresh: folders.append(f"{tmp_path}/{name}") or folders[-1])
+    restored = {f"{r.filename.replace('/', '%2F')}.md": r.content for r in jobs.notes_restore_job(spark, small_tables).collect()}
+    archives, found = list(Path(folders[-1]).iterdir()), {}
+    for archive in archives:
+        with tarfile.open(archive) as files:
+            found |= {entry.name: files.extractfile(entry).read().decode() for entry in files}
+    assert found == restored and len(archives) < len(restored) / 10
+
+
 def test_folder_keeps_names_as_they_are(spark, tmp_path):
     paths = ["_a.md", ".b.md", "sub dir/50% + #1 'q' \"d\" \\ é.md", "a%20b.md", "x.txt", "deep/er/_c/d.md"]
     notes = spark.createDataFrame([(p, "---\r\nstatus: Open\r\n---\r\n") for p in paths], "note_path string, content string")
