@@ -155,3 +155,9 @@ def test_sql_file_query(spark, small_tables):
     got = report.sql_file_query(apps, sql_text="SELECT count(*) AS n FROM applications WHERE status = 'open'")
     assert got.first().n == apps.where("status = 'open'").count()
     assert RAW_SCHEMA.names == [f.name for f in RAW_SCHEMA.fields]
+
+
+def test_training_rows_per_task_stay_bounded(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert models.spread(spark.range(1000), rows_per_task=50).rdd.getNumPartitions() == 20
+    assert models.spread(spark.range(1000), rows_per_task=5000).rdd.getNumPartitions() == cores
