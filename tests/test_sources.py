@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from hirelens.functions.cleaning import RAW_SCHEMA, normalize_applications
 from hirelens.operators.notes_audit import note_front_matter_audit, note_tag_counts
+from hirelens.sources import csv_snapshot
 from hirelens.sources.csv_snapshot import csv_export, csv_scan
 from hirelens.sources.notes import notes_scan, read_notes_folder
 from hirelens.streaming.ingest import snapshot_stream_ingest
@@ -135,3 +137,11 @@ def test_csv_file_names_are_no_patterns(spark, tmp_path):
     assert {r.filename for r in csv_scan(spark, str(tmp_path / "land")).collect()} == expected
     found = snapshot_stream_ingest(spark, str(tmp_path / "land"), str(tmp_path / "ck"), str(tmp_path / "table"))
     assert {r.filename for r in found.collect()} == expected
+
+
+def test_first_lines_of_files_that_span_batches():
+    rows = [("a", "head a"), ("a", "1"), ("a", "2"), ("b", "head b"), ("b", "3"), ("c", "head c")]
+    batches = [pa.RecordBatch.from_pylist([{"file": f, "head": h} for f, h in part], pa.schema({"file": pa.string(), "head": pa.string()}))
+               for part in (rows[:2], [], rows[2:5], rows[5:])]
+    found = [row for batch in csv_snapshot._first_lines(iter(batches)) for row in batch.to_pylist()]
+    assert [(r["file"], r["head"]) for r in found] == [("a", "head a"), ("b", "head b"), ("c", "head c")]
