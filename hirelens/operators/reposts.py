@@ -38,20 +38,34 @@ def _sequences(found: str) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(found, i, SEQUENCE_WORDS), " ")))
 
 
+def _digest(text: Column) -> Column:
+    """The first 16 bytes of a text's SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def comparable(rows: DataFrame) -> DataFrame:
     """``rows`` with the ``words`` of ``text`` in its place and their digest ``text_id``; shorter texts are left out."""
     found = computed_once(rows, words(F.col("text")).alias("words")).drop("text").where(F.size("words") >= SEQUENCE_WORDS)
-    return found.withColumn("text_id", F.sha2(F.array_join("words", " "), 256))
+    return found.withColumn("text_id", _digest(F.array_join("words", " ")))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """(key, text) of each distinct text: a number, since each band repeats it, and the words in one string.
+
+    Among ten million texts, two share a number in fewer than one of 100,000 cases; one of them is then left out.
+    """
+    return rows.select(F.xxhash64("text_id").alias("key"), F.array_join("words", " ").alias("text")).dropDuplicates(["key"])
 
 
 def _bands(texts: DataFrame) -> DataFrame:
-    """(text_id, band) of each distinct text."""
+    """(key, band) of each text."""
+    split = computed_once(texts, F.split("text", " ").alias("words"))
     hashes = F.transform(_sequences("words"), lambda s: F.xxhash64(s))
-    hashed = computed_once(texts.dropDuplicates(["text_id"]).select("text_id", "words"), hashes.alias("hashes"))
+    hashed = computed_once(split.select("key", "words"), hashes.alias("hashes"))
     least = F.transform(F.sequence(F.lit(1), F.lit(BANDS * BAND_ROWS)),
                         lambda seed: F.array_min(F.transform("hashes", lambda h: F.xxhash64(h, seed))))
-    signed = computed_once(hashed.select("text_id", "hashes"), least.alias("least"))
-    return signed.select("text_id", F.explode(F.transform(
+    signed = computed_once(hashed.select("key", "hashes"), least.alias("least"))
+    return signed.select("key", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.xxhash64(band, F.slice("least", band * BAND_ROWS + 1, BAND_ROWS)))).alias("band"))
 
@@ -62,16 +76,18 @@ def similar_texts(postings: DataFrame, notes: DataFrame, least_similarity: float
     ``similarity`` is the number of word sequences in both texts over that in
     either. Both inputs come from ``comparable``.
     """
-    new, old = (_bands(side).withColumnRenamed("text_id", name) for side, name in (
-        (postings, "posting_text"), (notes, "note_text")))
-    pairs = new.join(old, "band").select("posting_text", "note_text").distinct()
-    for side, name in ((postings, "posting_text"), (notes, "note_text")):
-        texts = side.dropDuplicates(["text_id"]).select(F.col("text_id").alias(name), F.col("words").alias(f"{name}_words"))
-        pairs = pairs.join(texts, name)
-    both = computed_once(pairs, _sequences("posting_text_words").alias("new"), _sequences("note_text_words").alias("old"))
+    new, old = _texts(postings), _texts(notes)
+    pairs = (_bands(new).withColumnRenamed("key", "new_key").join(_bands(old).withColumnRenamed("key", "old_key"), "band")
+             .select("new_key", "old_key").distinct())
+    found = (pairs.join(new.toDF("new_key", "new_text"), "new_key").join(old.toDF("old_key", "old_text"), "old_key")
+             .select("new_text", "old_text"))
+    split = computed_once(found, F.split("new_text", " ").alias("new_words"), F.split("old_text", " ").alias("old_words"))
+    both = computed_once(split, _sequences("new_words").alias("new"), _sequences("old_words").alias("old"))
     shared = computed_once(both, F.size(F.array_intersect("new", "old")).alias("shared"))
     similarity = F.col("shared") / (F.size("new") + F.size("old") - F.col("shared"))
-    return shared.select("posting_text", "note_text", similarity.alias("similarity")).where(F.col("similarity") >= least_similarity)
+    return shared.where(similarity >= least_similarity).select(
+        _digest(F.col("new_text")).alias("posting_text"), _digest(F.col("old_text")).alias("note_text"),
+        similarity.alias("similarity"))
 
 
 def reposted_jobs(postings: DataFrame, notes: DataFrame, similar: DataFrame) -> DataFrame:
